@@ -264,3 +264,33 @@ def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_WITH_DATE).parquet(path)
+
+
+# -- what the jobs return, stated in SQL (DuckDB dialect) -------------------
+
+WRITE_FACT_PARTITIONED_SQL = """
+SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS rows
+FROM quake_history GROUP BY event_date
+"""
+
+SCAN_FACT_DAYS_SQL = """
+SELECT *, CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date FROM quake_history
+WHERE time AT TIME ZONE 'UTC' >= TIMESTAMP '2024-01-10 00:00:00'
+  AND time AT TIME ZONE 'UTC' < TIMESTAMP '2024-01-20 00:00:00'
+"""
+
+LOAD_BOUNDARIES_SQL = """
+SELECT shape_id, country, continent, rings FROM country_shapes
+"""
+
+LAND_RAW_DOCUMENTS_SQL = """
+SELECT 'earthquake_' || CASE
+         WHEN window_start AT TIME ZONE 'UTC' = date_trunc('day', window_start AT TIME ZONE 'UTC')
+          AND window_end AT TIME ZONE 'UTC' = date_trunc('day', window_end AT TIME ZONE 'UTC')
+         THEN strftime(window_start AT TIME ZONE 'UTC', '%Y%m%d') || '-' || strftime(window_end AT TIME ZONE 'UTC', '%Y%m%d')
+         ELSE strftime(window_start AT TIME ZONE 'UTC', '%Y%m%d%H%M') || '-' || strftime(window_end AT TIME ZONE 'UTC', '%Y%m%d%H%M')
+       END || '.json' AS landing_name,
+       window_start, window_end, doc_id, CAST(strlen(payload) AS BIGINT) AS payload_bytes, payload
+FROM feed_documents
+QUALIFY row_number() OVER (PARTITION BY window_start, window_end ORDER BY fetched_at DESC, doc_id DESC) = 1
+"""

@@ -290,3 +290,329 @@ def backfill_missing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.backfill_missing_windows(
         spark, tables.fetch_runs(spark, data_dir), BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY
     )
+
+
+# -- what the reports return, stated in SQL (DuckDB dialect) ---------------
+# Each statement reads the input tables under their own names and is used by
+# the test suite to check the Spark job against an independent engine.
+
+_UTC_DAY = "date_trunc('day', time AT TIME ZONE 'UTC')"
+_UTC_DATE = "CAST(time AT TIME ZONE 'UTC' AS DATE)"
+_MAGNITUDE_CLASS = """CASE WHEN magnitude < 4 THEN 'Minor' WHEN magnitude < 5 THEN 'Light'
+     WHEN magnitude < 6 THEN 'Moderate' WHEN magnitude < 7 THEN 'Strong'
+     WHEN magnitude < 8 THEN 'Major' ELSE 'Great' END"""
+
+ALERT_LEVEL_COUNTS_SQL = """
+SELECT continent, alert, count(*) AS events FROM quake_history GROUP BY continent, alert
+"""
+
+COUNTRY_DAILY_SUMMARY_SQL = f"""
+SELECT country, continent, {_UTC_DAY} AS day_ts, count(*) AS earthquakes_count,
+       avg(magnitude) AS avg_magnitude, avg(depth) AS avg_depth,
+       avg(significance) AS avg_significance
+FROM quake_history WHERE country IS NOT NULL
+GROUP BY country, continent, day_ts
+"""
+
+MAGNITUDE_SUMMARY_SQL = f"""
+SELECT country, continent, {_MAGNITUDE_CLASS} AS magnitude_category, count(*) AS earthquake_count
+FROM quake_history
+WHERE country IS NOT NULL AND magnitude >= 3 AND NOT isnan(magnitude)
+GROUP BY country, continent, magnitude_category
+"""
+
+MAGNITUDE_CATEGORY_SQL = f"""
+SELECT DISTINCT magnitude, {_MAGNITUDE_CLASS} AS magnitude_category
+FROM quake_history WHERE magnitude >= 3 AND NOT isnan(magnitude)
+"""
+
+MAGNITUDE_HISTOGRAM_SQL = """
+SELECT floor(magnitude / 0.5) * 0.5 AS bin_start, count(*) AS events
+FROM quake_history WHERE NOT isnan(magnitude) GROUP BY bin_start
+"""
+
+EVENT_DENSITY_GRID_SQL = """
+SELECT CAST(floor(position.lon) AS INTEGER) AS cell_lon, CAST(floor(position.lat) AS INTEGER) AS cell_lat,
+       count(*) AS events, max(CASE WHEN NOT isnan(magnitude) THEN magnitude END) AS max_magnitude
+FROM quake_history GROUP BY cell_lon, cell_lat
+"""
+
+EVENT_MAP_POINTS_SQL = """
+SELECT earthquake_id, position.lon AS lon, position.lat AS lat, magnitude, time, country
+FROM (SELECT DISTINCT * FROM quake_history)
+"""
+
+_WHOLE_ROW = "(earthquake_id, position, depth, magnitude, time, alert, significance, country, continent)"
+
+DUPLICATE_STORED_KEYS_SQL = f"""
+SELECT earthquake_id, time, count(*) AS rows, count(DISTINCT {_WHOLE_ROW}) AS distinct_rows
+FROM quake_history GROUP BY earthquake_id, time HAVING count(*) > 1
+"""
+
+FACT_QUALITY_REPORT_SQL = f"""
+SELECT {_UTC_DATE} AS day, count(*) AS rows,
+       count(*) - count(DISTINCT {_WHOLE_ROW}) AS repeated_rows,
+       count(*) FILTER (WHERE country IS NULL) AS null_country,
+       count(*) FILTER (WHERE country = 'Unknown') AS unknown_country,
+       count(*) FILTER (WHERE continent IS NULL) AS null_continent,
+       count(*) FILTER (WHERE depth < 0) AS negative_depth,
+       count(*) FILTER (WHERE isnan(magnitude)) AS nan_magnitude
+FROM quake_history GROUP BY day
+"""
+
+UNKNOWN_SHARE_BY_DAY_SQL = f"""
+SELECT {_UTC_DATE} AS day, count(*) AS events,
+       count(*) FILTER (WHERE country = 'Unknown') AS unknown_events,
+       CAST(count(*) FILTER (WHERE country = 'Unknown') AS DOUBLE) / count(*) AS share
+FROM quake_history WHERE country IS NOT NULL GROUP BY day
+"""
+
+MOST_SEVERE_COUNTRIES_SQL = """
+WITH per_country AS (
+  SELECT country, max(magnitude) AS max_magnitude, count(*) AS events
+  FROM quake_history WHERE country IS NOT NULL AND NOT isnan(magnitude) GROUP BY country)
+SELECT CAST(row_number() OVER (ORDER BY max_magnitude DESC, events DESC, country) AS INTEGER) AS rank,
+       country, max_magnitude, events
+FROM per_country QUALIFY rank <= 10
+"""
+
+TOP_SIGNIFICANT_EVENTS_SQL = """
+SELECT continent,
+       CAST(row_number() OVER (PARTITION BY continent
+            ORDER BY significance DESC, magnitude DESC, earthquake_id, time) AS INTEGER) AS rank,
+       earthquake_id, time, significance, magnitude, country
+FROM (SELECT DISTINCT * FROM quake_history) QUALIFY rank <= 5
+"""
+
+COUNTRY_CONTINENT_CONFLICTS_SQL = f"""
+SELECT {_UTC_DAY} AS day_ts, country,
+       CAST(count(DISTINCT continent) + max(CASE WHEN continent IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS continents
+FROM quake_history WHERE country IS NOT NULL GROUP BY day_ts, country HAVING continents > 1
+"""
+
+CONTINENT_MAGNITUDE_SERIES_SQL = f"""
+WITH daily AS ({COUNTRY_DAILY_SUMMARY_SQL})
+SELECT continent, day_ts, CAST(sum(earthquakes_count) AS BIGINT) AS earthquakes_count,
+       sum(avg_magnitude * earthquakes_count) / sum(earthquakes_count) AS avg_magnitude
+FROM daily GROUP BY continent, day_ts
+"""
+
+COUNTRY_AVG_MAGNITUDE_SQL = f"""
+WITH daily AS ({COUNTRY_DAILY_SUMMARY_SQL})
+SELECT country, CAST(sum(earthquakes_count) AS BIGINT) AS earthquakes_count,
+       sum(avg_magnitude * earthquakes_count) / sum(earthquakes_count) AS avg_magnitude
+FROM daily GROUP BY country
+"""
+
+EVENT_DISTRIBUTION_SQL = f"""
+WITH m AS ({MAGNITUDE_SUMMARY_SQL}),
+g AS (
+  SELECT 'magnitude_category' AS dimension, magnitude_category AS label, sum(earthquake_count) AS events FROM m GROUP BY 2
+  UNION ALL SELECT 'country', country, sum(earthquake_count) FROM m GROUP BY 2
+  UNION ALL SELECT 'continent', continent, sum(earthquake_count) FROM m GROUP BY 2)
+SELECT dimension, label, CAST(events AS BIGINT) AS events,
+       CAST(events AS DOUBLE) / sum(events) OVER (PARTITION BY dimension) AS share
+FROM g
+"""
+
+_FLAT_FEATURES = """
+SELECT feature_id AS earthquake_id,
+       geometry.coordinates[1] AS lon, geometry.coordinates[2] AS lat, geometry.coordinates[3] AS depth,
+       properties.mag AS magnitude, epoch_ms(properties.time) AS time,
+       properties.alert AS alert, properties.sig AS significance,
+       window_start, window_end, fetched_at,
+       CAST(len(geometry.coordinates) AS INTEGER) AS coordinate_count,
+       properties, geometry, feature_id
+FROM quake_features
+"""
+
+_REASON = """CASE
+  WHEN geometry.coordinates IS NULL THEN 'missing geometry'
+  WHEN len(geometry.coordinates) <> 3 THEN 'wrong coordinate count'
+  WHEN earthquake_id IS NULL OR time IS NULL OR lon IS NULL OR lat IS NULL OR depth IS NULL
+       OR magnitude IS NULL THEN 'null required value'
+  WHEN isnan(lon) OR isnan(lat) OR isnan(depth) OR isnan(magnitude) THEN 'NaN value'
+END"""
+
+_CLASSIFIED = f"SELECT *, {_REASON} AS reject_reason FROM ({_FLAT_FEATURES})"
+_CLEAN = f"SELECT * FROM ({_CLASSIFIED}) WHERE reject_reason IS NULL"
+
+FLATTEN_FEATURES_SQL = f"""
+SELECT earthquake_id, lon, lat, depth, magnitude, time, alert, significance,
+       window_start, window_end, fetched_at, coordinate_count
+FROM ({_FLAT_FEATURES})
+"""
+
+DROP_INCOMPLETE_SQL = f"""
+SELECT earthquake_id, lon, lat, depth, magnitude, time, alert, significance,
+       window_start, window_end, fetched_at
+FROM ({_CLEAN})
+"""
+
+REJECTED_FEATURES_SQL = f"""
+SELECT feature_id, window_start, window_end, fetched_at, geometry, properties, reject_reason
+FROM ({_CLASSIFIED}) WHERE reject_reason IS NOT NULL
+"""
+
+VALIDATE_BATCH_SQL = f"""
+SELECT window_start, window_end, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date,
+       count(*) AS kept_rows, count(*) FILTER (WHERE significance IS NULL) AS null_significance,
+       count(*) FILTER (WHERE significance IS NULL) = 0 AS passed
+FROM ({_CLEAN}) GROUP BY window_start, window_end, fetch_date
+"""
+
+EVENT_TIME_TEXT_SQL = """
+SELECT time_ms, epoch_ms(time_ms) AS time,
+       strftime(epoch_ms(time_ms), '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN time_ms % 1000 <> 0
+                 THEN '.' || lpad(CAST(((time_ms % 1000) + 1000) % 1000 * 1000 AS VARCHAR), 6, '0')
+                 ELSE '' END
+         || '+00:00' AS time_text,
+       date_trunc('day', epoch_ms(time_ms)) AS day_ts
+FROM (SELECT DISTINCT properties.time AS time_ms FROM quake_features WHERE properties.time IS NOT NULL)
+"""
+
+WEB_MERCATOR_POINTS_SQL = f"""
+SELECT lon, lat, 6378137 * radians(lon) AS x,
+       6378137 * ln(tan(pi() / 4 + radians(greatest(least(lat, 89.999), -89.999)) / 2)) AS y
+FROM (SELECT DISTINCT lon, lat FROM ({_CLEAN}))
+"""
+
+WEB_MERCATOR_RINGS_SQL = """
+WITH r AS (
+  SELECT shape_id, ri, rings[ri] AS ring FROM country_shapes, range(1, len(rings) + 1) AS t(ri)),
+v AS (SELECT shape_id, ri, vi, ring[vi] AS p FROM r, range(1, len(ring) + 1) AS t(vi))
+SELECT shape_id, CAST(ri - 1 AS INTEGER) AS ring_index, CAST(vi - 1 AS INTEGER) AS vertex_index,
+       p.lon AS lon, p.lat AS lat, 6378137 * radians(p.lon) AS x,
+       6378137 * ln(tan(pi() / 4 + radians(greatest(least(p.lat, 89.999), -89.999)) / 2)) AS y
+FROM v
+"""
+
+NETWORK_DAILY_COUNTS_SQL = """
+SELECT properties.net AS net, CAST(epoch_ms(properties.time) AS DATE) AS day,
+       count(*) AS rows, count(DISTINCT feature_id) AS distinct_events
+FROM quake_features WHERE properties.time IS NOT NULL GROUP BY net, day
+"""
+
+EVENT_TYPE_COUNTS_SQL = f"""
+SELECT properties.net AS net, properties.type AS type, count(*) AS rows,
+       count(DISTINCT feature_id) AS distinct_ids
+FROM ({_CLEAN}) GROUP BY net, type
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(time AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE fetched_at >= window_end + INTERVAL 24 HOUR) AS late_rows,
+       max(epoch_us(fetched_at) - epoch_us(time)) / 3600000000.0 AS max_delay_hours
+FROM ({_CLEAN}) GROUP BY day
+"""
+
+WINDOW_FEATURE_COUNTS_SQL = f"""
+SELECT window_start, window_end, count(*) AS rows, count(DISTINCT feature_id) AS distinct_ids,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE properties.time = epoch_ms(window_start)
+                           OR properties.time = epoch_ms(window_end)) AS on_bound,
+       count(*) FILTER (WHERE fetched_at >= window_end + INTERVAL 24 HOUR) AS late_rows
+FROM ({_CLASSIFIED}) GROUP BY window_start, window_end
+"""
+
+FEATURE_REVISIONS_SQL = f"""
+WITH c AS ({_CLEAN}),
+g AS (
+  SELECT earthquake_id, count(DISTINCT (time, magnitude)) AS versions, count(DISTINCT time) AS times
+  FROM c GROUP BY earthquake_id HAVING count(DISTINCT (time, magnitude)) > 1),
+f AS (
+  SELECT earthquake_id, magnitude AS first_magnitude, time AS first_time FROM c
+  QUALIFY row_number() OVER (PARTITION BY earthquake_id
+          ORDER BY fetched_at, properties.updated NULLS FIRST, magnitude, time) = 1),
+l AS (
+  SELECT earthquake_id, magnitude AS last_magnitude, time AS last_time FROM c
+  QUALIFY row_number() OVER (PARTITION BY earthquake_id
+          ORDER BY fetched_at DESC, properties.updated DESC NULLS LAST, magnitude, time) = 1)
+SELECT g.earthquake_id, versions, first_magnitude, first_time, last_magnitude, last_time,
+       times > 1 AS time_changed
+FROM g JOIN f USING (earthquake_id) JOIN l USING (earthquake_id)
+"""
+
+REPEATED_FEATURES_SQL = """
+SELECT feature_id, count(*) AS rows, count(DISTINCT (window_start, window_end)) AS windows,
+       count(*) - count(DISTINCT (feature_id, window_start, window_end, fetched_at, geometry, properties)) AS exact_repeats
+FROM quake_features GROUP BY feature_id HAVING count(*) > 1
+"""
+
+STALE_STORED_EVENTS_SQL = f"""
+WITH c AS ({_CLEAN}),
+s AS (SELECT DISTINCT earthquake_id, time, magnitude AS stored_magnitude FROM quake_history),
+feed AS (
+  SELECT earthquake_id, time, count(DISTINCT magnitude) AS feed_versions,
+         min(magnitude) AS lo, max(magnitude) AS hi
+  FROM c GROUP BY earthquake_id, time),
+latest AS (
+  SELECT earthquake_id, time, magnitude AS latest_magnitude FROM c
+  QUALIFY row_number() OVER (PARTITION BY earthquake_id, time
+          ORDER BY fetched_at DESC, properties.updated DESC NULLS LAST, magnitude DESC) = 1)
+SELECT s.earthquake_id, s.time, stored_magnitude, latest_magnitude, feed_versions
+FROM s JOIN feed USING (earthquake_id, time) JOIN latest USING (earthquake_id, time)
+WHERE lo <> stored_magnitude OR hi <> stored_magnitude
+"""
+
+_LANDING_NAME = """'earthquake_' || CASE
+  WHEN window_start AT TIME ZONE 'UTC' = date_trunc('day', window_start AT TIME ZONE 'UTC')
+   AND window_end AT TIME ZONE 'UTC' = date_trunc('day', window_end AT TIME ZONE 'UTC')
+  THEN strftime(window_start AT TIME ZONE 'UTC', '%Y%m%d') || '-' || strftime(window_end AT TIME ZONE 'UTC', '%Y%m%d')
+  ELSE strftime(window_start AT TIME ZONE 'UTC', '%Y%m%d%H%M') || '-' || strftime(window_end AT TIME ZONE 'UTC', '%Y%m%d%H%M')
+END || '.json'"""
+
+FEED_REQUEST_PARAMS_SQL = f"""
+SELECT window_start, window_end,
+       strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS starttime,
+       strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS endtime,
+       'geojson' AS format, {_LANDING_NAME} AS landing_name
+FROM (SELECT DISTINCT window_start, window_end FROM fetch_runs)
+"""
+
+FETCH_WINDOW_OUTCOMES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start, window_end
+                               ORDER BY started_at DESC, run_id DESC) AS latest_rank,
+            row_number() OVER (PARTITION BY window_start, window_end
+                               ORDER BY (http_status = 200) DESC, started_at, run_id) AS ok_rank
+  FROM fetch_runs)
+SELECT window_start, window_end, count(*) AS attempts,
+       count(*) FILTER (WHERE http_status = 200) AS successes,
+       count(*) FILTER (WHERE http_status = 200) > 0 AS succeeded,
+       max(http_status) FILTER (WHERE latest_rank = 1) AS last_status,
+       min(started_at) FILTER (WHERE http_status = 200) AS first_success_at,
+       max(payload_bytes) FILTER (WHERE ok_rank = 1 AND http_status = 200) AS landed_bytes
+FROM ranked GROUP BY window_start, window_end
+"""
+
+BACKFILL_MISSING_WINDOWS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) AS t(d))
+SELECT day, CAST(day AS TIMESTAMP) AS window_start, CAST(day + 1 AS TIMESTAMP) AS window_end
+FROM days
+WHERE NOT EXISTS (
+  SELECT 1 FROM fetch_runs r
+  WHERE r.http_status = 200
+    AND r.window_start AT TIME ZONE 'UTC' <= CAST(day AS TIMESTAMP)
+    AND r.window_end AT TIME ZONE 'UTC' >= CAST(day + 1 AS TIMESTAMP))
+"""
+
+PARSE_FEED_DOCUMENTS_SQL = """
+WITH d AS (
+  SELECT doc_id, window_start, window_end, fetched_at, TRY_CAST(payload AS JSON) -> 'features' AS feats
+  FROM feed_documents),
+f AS (
+  SELECT doc_id, window_start, window_end, fetched_at, i, feats -> CAST(i AS INTEGER) AS f
+  FROM d, range(0, CAST(json_array_length(feats) AS BIGINT)) AS t(i)
+  WHERE feats IS NOT NULL AND json_type(feats) = 'ARRAY')
+SELECT doc_id, CAST(i AS INTEGER) AS feature_index, window_start, window_end, fetched_at,
+       f ->> 'id' AS feature_id,
+       CAST(f -> 'geometry' -> 'coordinates' AS DOUBLE[]) AS coordinates,
+       CAST(f -> 'properties' ->> 'mag' AS DOUBLE) AS mag,
+       CAST(f -> 'properties' ->> 'time' AS BIGINT) AS time,
+       f -> 'properties' ->> 'alert' AS alert,
+       CAST(f -> 'properties' ->> 'sig' AS BIGINT) AS sig
+FROM f
+"""
