@@ -98,7 +98,9 @@ def boundary_edges(boundaries: DataFrame) -> DataFrame:
 
 def build_cell_index(boundaries: DataFrame, cap_m: float, cell_m: float) -> DataFrame:
     """Grid index ``(cx, cy, candidates)``; each candidate is
-    ``struct(country, continent, edges)`` with the edges relevant to the cell."""
+    ``struct(country, continent, ray_edges, near_edges)``: the edges a ray
+    from the cell may cross (for the inside test) and the edges within the
+    cap of the cell (for the distance)."""
     edges = boundary_edges(boundaries)
     cap = F.lit(float(cap_m))
     size = F.lit(float(cell_m))
@@ -126,14 +128,14 @@ def build_cell_index(boundaries: DataFrame, cap_m: float, cell_m: float) -> Data
     crossable = (hi_y >= y0) & (lo_y <= y1c) & (hi_x >= x0)
     # ...or the edge may lie within the cap of the cell.
     near = (hi_y >= y0 - cap) & (lo_y <= y1c + cap) & (hi_x >= x0 - cap) & (lo_x <= x1c + cap)
+    edge = F.struct("x1", "y1", "dx", "dy", "ylo", "yhi", "k", "inv_len2")
     relevant = cells.join(edges, "shape_id").where(crossable | near)
     per_shape = relevant.groupBy("cx", "cy", "shape_id", "country", "continent").agg(
-        F.collect_list(
-            F.struct("x1", "y1", "dx", "dy", "ylo", "yhi", "k", "inv_len2")
-        ).alias("edges")
+        F.collect_list(F.when(crossable, edge)).alias("ray_edges"),
+        F.collect_list(F.when(near, edge)).alias("near_edges"),
     )
     return per_shape.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("country", "continent", "edges")).alias("candidates")
+        F.collect_list(F.struct("country", "continent", "ray_edges", "near_edges")).alias("candidates")
     )
 
 
@@ -199,10 +201,10 @@ class BoundaryIndex:
         flagged = F.transform(
             "candidates",
             lambda c: F.struct(
-                _inside(c["edges"], pxc, pyc).alias("inside"),
+                _inside(c["ray_edges"], pxc, pyc).alias("inside"),
                 c["country"].alias("country"),
                 c["continent"].alias("continent"),
-                c["edges"].alias("edges"),
+                c["near_edges"].alias("edges"),
             ),
         )
         containing = F.filter("_flagged", lambda c: c["inside"])
@@ -259,7 +261,9 @@ def build_index(
     cells = build_cell_index(boundaries, cap_m, cell_m).cache()
     stats = cells.select(
         F.aggregate(
-            "candidates", F.lit(0).cast("long"), lambda acc, c: acc + F.size(c["edges"])
+            "candidates",
+            F.lit(0).cast("long"),
+            lambda acc, c: acc + F.size(c["ray_edges"]) + F.size(c["near_edges"]),
         ).alias("n")
     ).agg(F.count(F.lit(1)).alias("cells"), F.coalesce(F.sum("n"), F.lit(0)).alias("edges")).first()
     estimated = int(stats["edges"]) * _EDGE_BYTES + int(stats["cells"]) * 64

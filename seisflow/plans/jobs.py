@@ -27,7 +27,7 @@ from seisflow.operators.summaries import (
 )
 from seisflow.plans.warehouse import DOCUMENT_LANDING, Warehouse
 from seisflow.schemas import DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
-from seisflow.session import configure, new_run_dir
+from seisflow.session import configure, new_run_dir, spread_over_cores
 from seisflow.sources import tables
 from seisflow.sources.documents import (
     as_feed_features,
@@ -79,7 +79,7 @@ def _ingested(spark: SparkSession, data_dir: str, job: str, summary_first: bool
 
 
 def geocoded_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = drop_incomplete(tables.features(spark, data_dir))
+    clean = drop_incomplete(spread_over_cores(tables.features(spark, data_dir)))
     located = assign_country(clean, _index(spark, data_dir))
     return located.withColumn(
         "position", F.struct(F.col("lon").alias("lon"), F.col("lat").alias("lat"))
@@ -294,3 +294,270 @@ SELECT 'earthquake_' || CASE
 FROM feed_documents
 QUALIFY row_number() OVER (PARTITION BY window_start, window_end ORDER BY fetched_at DESC, doc_id DESC) = 1
 """
+
+
+# The jobs below geocode and merge. Their SQL finds the nearest boundary by
+# brute force: every point against every edge of every shape whose bounding
+# box, widened by the cap, holds the point; the even-odd crossing count and
+# the exact segment distance are computed pair by pair.
+
+_R = "6378137"
+
+
+def _merc_y(lat: str) -> str:
+    return f"{_R} * ln(tan(pi() / 4 + radians(greatest(least({lat}, 89.999), -89.999)) / 2))"
+
+
+_EDGES = f"""
+  rings AS (SELECT shape_id, country, continent, ri, rings[ri] AS ring
+            FROM country_shapes, range(1, len(rings) + 1) AS t(ri)),
+  verts AS (SELECT shape_id, country, continent, ri, vi, len(ring) AS n,
+                   {_R} * radians(ring[vi].lon) AS x, {_merc_y('ring[vi].lat')} AS y
+            FROM rings, range(1, len(ring) + 1) AS t(vi)),
+  edges AS (SELECT a.shape_id, a.country, a.continent, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+            FROM verts a JOIN verts b
+              ON a.shape_id = b.shape_id AND a.ri = b.ri AND b.vi = a.vi % a.n + 1
+            WHERE NOT (a.x = b.x AND a.y = b.y)),
+  boxes AS (SELECT shape_id, min(least(x1, x2)) - 300000 AS x0, max(greatest(x1, x2)) + 300000 AS x9,
+                   min(least(y1, y2)) - 300000 AS y0, max(greatest(y1, y2)) + 300000 AS y9
+            FROM edges GROUP BY shape_id)"""
+
+
+def _nearest(points: str) -> str:
+    """SQL CTEs ending in ``nearest(lon, lat, country, continent, distance)``
+    for the distinct (lon, lat) of the ``points`` query."""
+    return f"""{_EDGES},
+  pts AS (SELECT DISTINCT lon, lat, {_R} * radians(lon) AS px, {_merc_y('lat')} AS py FROM ({points})),
+  near_boxes AS (SELECT p.*, b.shape_id FROM pts p JOIN boxes b
+                 ON p.px BETWEEN b.x0 AND b.x9 AND p.py BETWEEN b.y0 AND b.y9),
+  pair AS (
+    SELECT p.lon, p.lat, e.country, e.continent, e.shape_id,
+           CASE WHEN (e.y1 > p.py) <> (e.y2 > p.py)
+                 AND p.px < e.x1 + (p.py - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) THEN 1 ELSE 0 END AS crossing,
+           greatest(0.0, least(1.0, ((p.px - e.x1) * (e.x2 - e.x1) + (p.py - e.y1) * (e.y2 - e.y1))
+                    / ((e.x2 - e.x1) * (e.x2 - e.x1) + (e.y2 - e.y1) * (e.y2 - e.y1)))) AS t,
+           p.px, p.py, e.x1, e.y1, e.x2, e.y2
+    FROM near_boxes p JOIN edges e ON p.shape_id = e.shape_id),
+  per_shape AS (
+    SELECT lon, lat, shape_id, country, continent,
+           CASE WHEN sum(crossing) % 2 = 1 THEN 0.0
+                ELSE min(sqrt(pow(x1 + t * (x2 - x1) - px, 2) + pow(y1 + t * (y2 - y1) - py, 2))) END AS distance
+    FROM pair GROUP BY lon, lat, shape_id, country, continent),
+  best AS (
+    SELECT lon, lat, country, continent, distance FROM per_shape WHERE distance <= 300000
+    QUALIFY row_number() OVER (PARTITION BY lon, lat ORDER BY distance, country, continent NULLS FIRST) = 1),
+  nearest AS (
+    SELECT p.lon, p.lat, b.country, b.continent, b.distance
+    FROM (SELECT DISTINCT lon, lat FROM pts) p LEFT JOIN best b ON p.lon = b.lon AND p.lat = b.lat)"""
+
+
+_CLEAN_FEATURES = f"""
+SELECT * FROM (
+  SELECT feature_id AS earthquake_id,
+         geometry.coordinates[1] AS lon, geometry.coordinates[2] AS lat, geometry.coordinates[3] AS depth,
+         properties.mag AS magnitude, epoch_ms(properties.time) AS time,
+         properties.alert AS alert, properties.sig AS significance,
+         window_start, window_end, fetched_at,
+         CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date,
+         len(geometry.coordinates) AS n
+  FROM quake_features)
+WHERE n = 3 AND earthquake_id IS NOT NULL AND time IS NOT NULL
+  AND lon IS NOT NULL AND lat IS NOT NULL AND depth IS NOT NULL AND magnitude IS NOT NULL
+  AND NOT isnan(lon) AND NOT isnan(lat) AND NOT isnan(depth) AND NOT isnan(magnitude)"""
+
+NEAREST_COUNTRY_SQL = f"""
+WITH {_nearest(_CLEAN_FEATURES)}
+SELECT lon, lat, country, continent, distance FROM nearest
+"""
+
+_GEOCODED = f"""{_nearest(_CLEAN_FEATURES)},
+  geocoded AS (
+    SELECT c.earthquake_id, struct_pack(lon := c.lon, lat := c.lat) AS position, c.depth, c.magnitude,
+           c.time, c.alert, c.significance,
+           coalesce(nullif(n.country, ''), 'Unknown') AS country, n.continent,
+           c.window_start, c.window_end, c.fetched_at, c.fetch_date
+    FROM ({_CLEAN_FEATURES}) c JOIN nearest n ON c.lon = n.lon AND c.lat = n.lat)"""
+
+GEOCODE_EVENTS_SQL = f"""
+WITH {_GEOCODED}
+SELECT earthquake_id, position, depth, magnitude, time, alert, significance, country, continent,
+       window_start, window_end, fetched_at
+FROM geocoded
+"""
+
+_HISTORY = """
+SELECT earthquake_id, position, depth, magnitude, time AT TIME ZONE 'UTC' AS time, alert,
+       significance, country, continent FROM quake_history"""
+
+_FACT_COLS = "earthquake_id, position, depth, magnitude, time, alert, significance, country, continent"
+
+_MERGED = f"""{_GEOCODED},
+  passed AS (SELECT window_start, window_end, fetch_date FROM geocoded
+             GROUP BY window_start, window_end, fetch_date
+             HAVING count(*) FILTER (WHERE significance IS NULL) = 0),
+  src AS (SELECT g.* FROM geocoded g SEMI JOIN passed p
+          ON g.window_start = p.window_start AND g.window_end = p.window_end AND g.fetch_date = p.fetch_date),
+  firsts AS (SELECT earthquake_id, time, window_start AS fws, window_end AS fwe, fetch_date AS ffd FROM src
+             QUALIFY row_number() OVER (PARTITION BY earthquake_id, time
+                     ORDER BY fetched_at, window_start, window_end, fetch_date) = 1),
+  history AS ({_HISTORY}),
+  new_keys AS (SELECT f.* FROM firsts f ANTI JOIN history h ON f.earthquake_id = h.earthquake_id AND f.time = h.time),
+  added AS (SELECT s.* FROM src s JOIN new_keys k
+            ON s.earthquake_id = k.earthquake_id AND s.time = k.time
+           AND s.window_start = k.fws AND s.window_end = k.fwe AND s.fetch_date = k.ffd),
+  merged AS (SELECT {_FACT_COLS} FROM history UNION ALL SELECT {_FACT_COLS} FROM added)"""
+
+MERGE_INSERT_NEW_SQL = f"""
+WITH {_MERGED}
+SELECT * FROM merged
+"""
+
+INGEST_FEED_WINDOWS_SQL = f"""
+WITH {_MERGED}
+SELECT *, CAST(time AS DATE) AS event_date FROM merged
+"""
+
+
+def _daily(source: str) -> str:
+    return f"""
+    SELECT country, continent, date_trunc('day', time) AS day_ts, count(*) AS earthquakes_count,
+           avg(magnitude) AS avg_magnitude, avg(depth) AS avg_depth, avg(significance) AS avg_significance
+    FROM {source} WHERE country IS NOT NULL GROUP BY country, continent, day_ts"""
+
+
+INCREMENTAL_DAILY_SUMMARY_SQL = f"""
+WITH {_MERGED}
+{_daily('merged')}
+"""
+
+DAILY_INGEST_AND_REFRESH_SQL = INCREMENTAL_DAILY_SUMMARY_SQL
+
+REFRESH_SUMMARIES_SQL = f"""
+WITH history AS ({_HISTORY})
+{_daily('history')}
+"""
+
+_MAGNITUDE_OF_MERGED = """
+SELECT country, continent,
+       CASE WHEN magnitude < 4 THEN 'Minor' WHEN magnitude < 5 THEN 'Light'
+            WHEN magnitude < 6 THEN 'Moderate' WHEN magnitude < 7 THEN 'Strong'
+            WHEN magnitude < 8 THEN 'Major' ELSE 'Great' END AS magnitude_category,
+       count(*) AS earthquake_count
+FROM merged WHERE country IS NOT NULL AND magnitude >= 3 AND NOT isnan(magnitude)
+GROUP BY country, continent, magnitude_category"""
+
+MAGNITUDE_SUMMARY_AFTER_INGEST_SQL = f"""
+WITH {_MERGED}
+{_MAGNITUDE_OF_MERGED}
+"""
+
+HIGH_WATER_FILTER_SQL = f"""
+WITH {_MERGED},
+  mark AS (SELECT max(date_trunc('day', time)) AS h FROM history WHERE country IS NOT NULL)
+SELECT m.* FROM merged m, mark
+WHERE m.country IS NOT NULL AND (mark.h IS NULL OR m.time > mark.h)
+"""
+
+HIGH_WATER_DAILY_SUMMARY_SQL = f"""
+WITH {_MERGED},
+  target AS ({_daily('history')}),
+  mark AS (SELECT max(day_ts) AS h FROM target),
+  recent AS (SELECT m.* FROM merged m, mark WHERE m.time > mark.h),
+  delta AS ({_daily('recent')})
+SELECT * FROM target t WHERE NOT EXISTS (
+  SELECT 1 FROM delta d WHERE d.day_ts = t.day_ts AND d.country = t.country)
+UNION ALL SELECT * FROM delta
+"""
+
+SUMMARY_RECONCILE_SQL = f"""
+WITH {_MERGED},
+  f AS (SELECT date_trunc('day', time) AS day_ts, count(*) AS fact_count FROM merged
+        WHERE country IS NOT NULL GROUP BY day_ts),
+  s AS (SELECT day_ts, sum(earthquakes_count) AS summary_count FROM ({_daily('history')}) GROUP BY day_ts)
+SELECT coalesce(f.day_ts, s.day_ts) AS day_ts, CAST(coalesce(fact_count, 0) AS BIGINT) AS fact_count,
+       CAST(coalesce(summary_count, 0) AS BIGINT) AS summary_count
+FROM f FULL OUTER JOIN s ON f.day_ts = s.day_ts
+WHERE coalesce(fact_count, 0) <> coalesce(summary_count, 0)
+"""
+
+SUMMARY_DRIFT_SQL = f"""
+WITH {_MERGED},
+  target AS ({_daily('history')}),
+  mark AS (SELECT max(day_ts) AS h FROM target),
+  recent AS (SELECT m.* FROM merged m, mark WHERE m.time > mark.h),
+  delta AS ({_daily('recent')}),
+  hwm AS (SELECT * FROM target t WHERE NOT EXISTS (
+            SELECT 1 FROM delta d WHERE d.day_ts = t.day_ts AND d.country = t.country)
+          UNION ALL SELECT * FROM delta),
+  fullb AS ({_daily('merged')})
+SELECT coalesce(a.country, b.country) AS country,
+       CASE WHEN a.country IS NOT NULL THEN a.continent ELSE b.continent END AS continent,
+       coalesce(a.day_ts, b.day_ts) AS day_ts,
+       a.earthquakes_count AS hwm_count, b.earthquakes_count AS full_count,
+       a.avg_magnitude AS hwm_avg_magnitude, b.avg_magnitude AS full_avg_magnitude
+FROM hwm a FULL OUTER JOIN fullb b
+  ON a.country = b.country AND a.continent IS NOT DISTINCT FROM b.continent AND a.day_ts = b.day_ts
+WHERE a.country IS NULL OR b.country IS NULL OR a.earthquakes_count <> b.earthquakes_count
+   OR abs(a.avg_magnitude - b.avg_magnitude) > 1e-9 * greatest(abs(a.avg_magnitude), abs(b.avg_magnitude))
+"""
+
+MERGE_UPSERT_DAILY_SQL = f"""
+WITH {_GEOCODED},
+  history AS ({_HISTORY}),
+  target AS ({_daily('history')}),
+  delta AS ({_daily('geocoded')})
+SELECT * FROM target t WHERE NOT EXISTS (
+  SELECT 1 FROM delta d WHERE d.day_ts = t.day_ts AND d.country = t.country)
+UNION ALL SELECT * FROM delta
+"""
+
+REGEOCODE_HISTORY_SQL = f"""
+WITH {_nearest("SELECT position.lon AS lon, position.lat AS lat FROM quake_history")}
+SELECT h.earthquake_id, h.position, h.depth, h.magnitude, h.time, h.alert, h.significance,
+       coalesce(nullif(n.country, ''), 'Unknown') AS country, n.continent,
+       h.country AS old_country, h.continent AS old_continent,
+       NOT (coalesce(nullif(n.country, ''), 'Unknown') IS NOT DISTINCT FROM h.country
+            AND n.continent IS NOT DISTINCT FROM h.continent) AS changed
+FROM quake_history h JOIN nearest n ON h.position.lon = n.lon AND h.position.lat = n.lat
+"""
+
+_CLEAN_DOCUMENT_FEATURES = """
+SELECT * FROM (
+  SELECT doc_id, feature_id AS earthquake_id,
+         coordinates[1] AS lon, coordinates[2] AS lat, coordinates[3] AS depth,
+         mag AS magnitude, epoch_ms(time) AS time, alert, sig AS significance,
+         window_start, window_end, fetched_at, len(coordinates) AS n
+  FROM ({parsed}))
+WHERE n = 3 AND earthquake_id IS NOT NULL AND time IS NOT NULL
+  AND lon IS NOT NULL AND lat IS NOT NULL AND depth IS NOT NULL AND magnitude IS NOT NULL
+  AND NOT isnan(lon) AND NOT isnan(lat) AND NOT isnan(depth) AND NOT isnan(magnitude)"""
+
+
+def _documents_merged() -> str:
+    from seisflow.plans.reports import PARSE_FEED_DOCUMENTS_SQL
+
+    clean = _CLEAN_DOCUMENT_FEATURES.format(parsed=PARSE_FEED_DOCUMENTS_SQL)
+    return f"""{_nearest(clean)},
+  geocoded AS (
+    SELECT c.doc_id, c.earthquake_id, struct_pack(lon := c.lon, lat := c.lat) AS position, c.depth,
+           c.magnitude, c.time, c.alert, c.significance,
+           coalesce(nullif(n.country, ''), 'Unknown') AS country, n.continent,
+           c.window_start, c.fetched_at
+    FROM ({clean}) c JOIN nearest n ON c.lon = n.lon AND c.lat = n.lat),
+  passed AS (SELECT doc_id FROM geocoded GROUP BY doc_id
+             HAVING count(*) FILTER (WHERE significance IS NULL) = 0),
+  src AS (SELECT g.* FROM geocoded g SEMI JOIN passed p ON g.doc_id = p.doc_id),
+  firsts AS (SELECT earthquake_id, time, doc_id AS fdoc FROM src
+             QUALIFY row_number() OVER (PARTITION BY earthquake_id, time
+                     ORDER BY fetched_at, window_start, doc_id) = 1),
+  history AS ({_HISTORY}),
+  new_keys AS (SELECT f.* FROM firsts f ANTI JOIN history h ON f.earthquake_id = h.earthquake_id AND f.time = h.time),
+  added AS (SELECT s.* FROM src s JOIN new_keys k
+            ON s.earthquake_id = k.earthquake_id AND s.time = k.time AND s.doc_id = k.fdoc),
+  merged AS (SELECT {_FACT_COLS} FROM history UNION ALL SELECT {_FACT_COLS} FROM added)"""
+
+
+INGEST_RAW_DOCUMENTS_SQL = f"""
+WITH {_documents_merged()}
+SELECT *, CAST(time AS DATE) AS event_date FROM merged
+"""

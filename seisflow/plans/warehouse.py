@@ -45,6 +45,7 @@ from seisflow.operators.summaries import (
     reconcile_days,
 )
 from seisflow.schemas import CLEAN_COLUMNS, FACT_COLUMNS
+from seisflow.session import spread_over_cores
 from seisflow.sources.store import (
     DailySummaryTable,
     FactStore,
@@ -91,7 +92,7 @@ class Warehouse:
 
     def stage(self, features: DataFrame, index: BoundaryIndex, path: str) -> DataFrame:
         """Classify and geocode a batch in one pass and write it to ``path``."""
-        classified = with_landing(classify_features(features))
+        classified = with_landing(classify_features(spread_over_cores(features)))
         clean = F.col("reject_reason").isNull()
         keyed = classified.withColumn("_glon", F.when(clean, F.col("lon"))).withColumn(
             "_glat", F.when(clean, F.col("lat"))

@@ -82,3 +82,19 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "seisflow", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def spread_over_cores(df):
+    """Redistribute a scanned DataFrame round-robin over all cores when it has
+    fewer partitions than there are cores.
+
+    A small Parquet file with one row group scans as a single task; before a
+    CPU-heavy per-row step (such as geocoding) the rows are spread so every
+    core works. Large inputs already scan as many partitions and pass through
+    unchanged. Meant for plans without a shuffle, whose partition count is
+    known without running anything.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
