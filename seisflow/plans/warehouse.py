@@ -30,6 +30,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from seisflow import schemas
 
 from seisflow.functions.timefmt import utc_date
 from seisflow.operators.clean import classify_features, with_landing
@@ -60,6 +63,11 @@ FEATURE_LANDING = ["window_start", "window_end", "fetch_date"]
 # A landing of raw documents: each document on its own.
 DOCUMENT_LANDING = ["doc_id"]
 
+QUARANTINE = T.StructType(
+    schemas.FEATURES.fields
+    + [T.StructField("reject_reason", T.StringType()), T.StructField("run_tag", T.StringType())]
+)
+
 CLEAN = "clean"
 REJECTED = "rejected"
 
@@ -225,3 +233,7 @@ class Warehouse:
 
     def read_facts(self) -> DataFrame:
         return self.facts.read()
+
+    def read_quarantine(self) -> DataFrame:
+        """Rejected feed rows of every run, with reason and run tag."""
+        return self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)
