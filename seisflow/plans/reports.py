@@ -20,6 +20,7 @@ from seisflow.operators.summaries import daily_summary, magnitude_summary
 from seisflow.session import configure
 from seisflow.sources import tables
 from seisflow.sources.documents import parse_feed_documents as parse_documents_df
+from seisflow.sources.documents import unparseable_documents
 
 # -- stored fact table ----------------------------------------------------
 
@@ -264,6 +265,18 @@ def parse_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_documents_df(tables.documents(spark, data_dir))
 
 
+def failed_document_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed documents that do not parse, with the reason, for re-fetching."""
+    configure(spark)
+    return unparseable_documents(tables.documents(spark, data_dir))
+
+
+def reject_reasons_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined feed rows per fetch window and reason."""
+    configure(spark)
+    return feed_reports.reject_reasons_by_window(tables.features(spark, data_dir))
+
+
 # -- request log ----------------------------------------------------------
 
 
@@ -616,3 +629,16 @@ SELECT doc_id, CAST(i AS INTEGER) AS feature_index, window_start, window_end, fe
        CAST(f -> 'properties' ->> 'sig' AS BIGINT) AS sig
 FROM f
 """
+
+FAILED_DOCUMENT_REPORT_SQL = """
+SELECT doc_id, window_start, window_end, fetched_at, CAST(strlen(payload) AS BIGINT) AS payload_bytes,
+       CASE WHEN NOT json_valid(payload) THEN 'malformed JSON' ELSE 'no features list' END AS reason
+FROM feed_documents
+WHERE NOT json_valid(payload) OR json_type(TRY_CAST(payload AS JSON) -> 'features') IS DISTINCT FROM 'ARRAY'
+"""
+
+REJECT_REASONS_BY_WINDOW_SQL = f"""
+SELECT window_start, window_end, reject_reason, count(*) AS rows, count(DISTINCT feature_id) AS distinct_ids
+FROM ({_CLASSIFIED}) WHERE reject_reason IS NOT NULL
+GROUP BY window_start, window_end, reject_reason
+"""

@@ -17,6 +17,8 @@ from seisflow import schemas
 from seisflow.functions.timefmt import landing_name
 
 NOT_A_FEATURE_COLLECTION = "malformed JSON or no features key"
+MALFORMED_JSON = "malformed JSON"
+NO_FEATURES = "no features list"
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
@@ -36,6 +38,22 @@ def failed_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
+def unparseable_documents(docs: DataFrame) -> DataFrame:
+    """Documents that yield nothing, with why: the body is not JSON, or it is
+    JSON without a ``features`` list. For re-fetching the windows."""
+    parsed = parse_documents(docs)
+    return parsed.where(F.col("features").isNull()).select(
+        "doc_id",
+        "window_start",
+        "window_end",
+        "fetched_at",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(F.json_object_keys("payload").isNull(), F.lit(MALFORMED_JSON))
+        .otherwise(F.lit(NO_FEATURES))
+        .alias("reason"),
+    )
+
+
 def document_features(parsed: DataFrame) -> DataFrame:
     """One row per feature of each parsed document, in document order."""
     return parsed.where(F.col("features").isNotNull()).select(

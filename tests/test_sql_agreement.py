@@ -43,6 +43,8 @@ CASES = [
     ("feed_request_params", reports.feed_request_params, reports.FEED_REQUEST_PARAMS_SQL),
     ("fetch_window_outcomes", reports.fetch_window_outcomes, reports.FETCH_WINDOW_OUTCOMES_SQL),
     ("backfill_missing_windows", reports.backfill_missing_windows, reports.BACKFILL_MISSING_WINDOWS_SQL),
+    ("failed_document_report", reports.failed_document_report, reports.FAILED_DOCUMENT_REPORT_SQL),
+    ("reject_reasons_by_window", reports.reject_reasons_by_window, reports.REJECT_REASONS_BY_WINDOW_SQL),
     ("parse_feed_documents", reports.parse_feed_documents, reports.PARSE_FEED_DOCUMENTS_SQL),
     ("write_fact_partitioned", jobs.write_fact_partitioned, jobs.WRITE_FACT_PARTITIONED_SQL),
     ("scan_fact_days", jobs.scan_fact_days, jobs.SCAN_FACT_DAYS_SQL),
