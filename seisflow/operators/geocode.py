@@ -291,3 +291,50 @@ def assign_country(points: DataFrame, index: BoundaryIndex, lon: str = "lon", la
 
 # Country given to an event no boundary is near.
 UNKNOWN_COUNTRY = "Unknown"
+
+
+# Built indexes of the current process, most recent last; evicted ones are
+# unpersisted.
+_BUILT: list[tuple[tuple, BoundaryIndex]] = []
+_KEEP = 4
+
+
+def _file_stamps(boundaries: DataFrame) -> tuple:
+    spark = boundaries.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in sorted(boundaries.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(stamps)
+
+
+def shared_index(
+    boundaries: DataFrame,
+    cap_m: float = DEFAULT_CAP_M,
+    cell_m: float = DEFAULT_CELL_M,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> BoundaryIndex:
+    """:func:`build_index`, reused across jobs of one session while the
+    boundary input is unchanged (same plan, same files, same modification
+    times). The boundary set changes rarely; rebuilding its index for every
+    job would repeat the same small Spark jobs each time."""
+    key = (
+        id(boundaries.sparkSession),
+        boundaries.semanticHash(),
+        _file_stamps(boundaries),
+        cap_m,
+        cell_m,
+        max_broadcast_bytes,
+    )
+    for k, idx in _BUILT:
+        if k == key:
+            return idx
+    idx = build_index(boundaries, cap_m, cell_m, max_broadcast_bytes)
+    _BUILT.append((key, idx))
+    while len(_BUILT) > _KEEP:
+        _, old = _BUILT.pop(0)
+        old.cells.unpersist()
+    return idx

@@ -8,6 +8,8 @@ global ``orderBy().limit()``, which keeps only k rows per task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,8 +201,8 @@ def scan_days(facts: DataFrame, start, end) -> DataFrame:
     range are listed and read."""
     rows = facts.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
     if "event_date" in facts.columns:
+        last_day = (end - dt.timedelta(microseconds=1)).date()
         rows = rows.where(
-            (F.col("event_date") >= F.lit(start.date()))
-            & (F.col("event_date") <= F.lit(end.date()))
+            (F.col("event_date") >= F.lit(start.date())) & (F.col("event_date") <= F.lit(last_day))
         )
     return rows

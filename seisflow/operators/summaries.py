@@ -50,15 +50,20 @@ def daily_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def magnitude_summary(facts: DataFrame) -> DataFrame:
-    """Events of magnitude 3 or more per (country, continent, size class)."""
+def magnitude_summary(facts: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Events of magnitude 3 or more per (country, continent, size class),
+    optionally split further by ``extra_keys``."""
+    extra = list(extra_keys or [])
     return (
         facts.where(F.col("country").isNotNull() & is_classified(F.col("magnitude")))
         .groupBy(
-            "country", "continent", magnitude_category(F.col("magnitude")).alias("magnitude_category")
+            "country",
+            "continent",
+            magnitude_category(F.col("magnitude")).alias("magnitude_category"),
+            *extra,
         )
         .agg(F.count(F.lit(1)).alias("earthquake_count"))
-        .select(*MAGNITUDE_SUMMARY_COLUMNS)
+        .select(*MAGNITUDE_SUMMARY_COLUMNS, *extra)
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.operators.clean import drop_incomplete
-from seisflow.operators.geocode import BoundaryIndex, assign_country, build_index
+from seisflow.operators.geocode import BoundaryIndex, assign_country, shared_index
 from seisflow.operators.history_reports import scan_days
 from seisflow.operators.summaries import (
     after_high_water,
@@ -62,7 +62,7 @@ def _warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
 
 
 def _index(spark: SparkSession, data_dir: str) -> BoundaryIndex:
-    return build_index(tables.boundaries(spark, data_dir))
+    return shared_index(tables.boundaries(spark, data_dir))
 
 
 def _ingested(spark: SparkSession, data_dir: str, job: str, summary_first: bool = True):
@@ -164,7 +164,7 @@ def daily_ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all feed windows, then bring both summaries up to date."""
     wh, report = _ingested(spark, data_dir, "daily_ingest_and_refresh")
     wh.refresh_daily(report.touched_days)
-    wh.refresh_magnitude()
+    wh.refresh_magnitude(report.touched_days)
     return wh.daily.read()
 
 

@@ -50,6 +50,7 @@ from seisflow.operators.summaries import (
 from seisflow.schemas import CLEAN_COLUMNS, FACT_COLUMNS
 from seisflow.session import spread_over_cores
 from seisflow.sources.store import (
+    DailyMagnitudeTable,
     DailySummaryTable,
     FactStore,
     MagnitudeSummaryTable,
@@ -92,6 +93,7 @@ class Warehouse:
         self.facts = FactStore(spark, join_path(root, "facts"))
         self.daily = DailySummaryTable(spark, join_path(root, "daily_summary"))
         self.magnitude = MagnitudeSummaryTable(spark, join_path(root, "magnitude_summary"))
+        self.daily_magnitude = DailyMagnitudeTable(spark, join_path(root, "daily_magnitude"))
         self.quarantine_path = join_path(root, "quarantine")
         self.landings_path = join_path(root, "landing_reports")
         self.staging_root = join_path(root, "staging")
@@ -223,9 +225,28 @@ class Warehouse:
             self.refresh_daily(days)
         self.refresh_magnitude()
 
-    def refresh_magnitude(self) -> None:
-        """Rebuild the magnitude summary from the fact table (three columns read)."""
-        self.magnitude.write(magnitude_summary(self.facts.read()))
+    def refresh_magnitude(self, touched_days: list[dt.date] | None = None) -> None:
+        """Bring the magnitude summary up to date.
+
+        Per-day class counts are recomputed for the touched days only (all
+        days when ``touched_days`` is None or nothing is stored yet), then
+        summed over days into the summary, which is small. Recomputing whole
+        days from the fact table keeps this correct when a batch is replayed.
+        """
+        if touched_days is None or not self.daily_magnitude.exists():
+            self.daily_magnitude.write_all(self._magnitude_by_day(self.facts.read()))
+        elif touched_days:
+            self.daily_magnitude.replace_days(self._magnitude_by_day(self.facts.read_days(touched_days)))
+        per_day = self.daily_magnitude.read()
+        self.magnitude.write(
+            per_day.groupBy("country", "continent", "magnitude_category").agg(
+                F.sum("earthquake_count").cast("long").alias("earthquake_count")
+            )
+        )
+
+    @staticmethod
+    def _magnitude_by_day(facts: DataFrame) -> DataFrame:
+        return magnitude_summary(facts, extra_keys=["event_date"])
 
     def seed_facts(self, facts: DataFrame) -> None:
         """Load an existing fact table export as this warehouse's fact table."""

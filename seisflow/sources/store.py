@@ -160,6 +160,38 @@ class DailySummaryTable:
         )
 
 
+DAILY_MAGNITUDE = T.StructType(
+    MAGNITUDE_SUMMARY.fields + [T.StructField("event_date", T.DateType())]
+)
+
+
+class DailyMagnitudeTable:
+    """Magnitude-class counts per UTC day at ``path``, partitioned by day.
+
+    The magnitude summary is the sum of these over all days; keeping the
+    per-day counts lets an ingest recompute only the days it touched."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(DAILY_MAGNITUDE).parquet(self.path)
+
+    def write_all(self, counts: DataFrame) -> None:
+        counts.repartition("event_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("event_date").parquet(self.path)
+
+    def replace_days(self, counts: DataFrame) -> None:
+        counts.repartition("event_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("event_date").parquet(self.path)
+
+
 class MagnitudeSummaryTable:
     """The magnitude-class summary at ``path``, rewritten whole."""
 

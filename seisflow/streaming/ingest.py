@@ -40,7 +40,7 @@ LANDED_DOCUMENTS = T.StructType(
 )
 
 
-def read_landed_features(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
+def read_landed_features(spark: SparkSession, folder: str, files_per_batch: int = 256) -> DataFrame:
     """Feature files landing in ``folder``, as a stream, oldest first."""
     return (
         spark.readStream.schema(LANDED_FEATURES)
@@ -49,7 +49,7 @@ def read_landed_features(spark: SparkSession, folder: str, files_per_batch: int
     )
 
 
-def read_landed_documents(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
+def read_landed_documents(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
     """Raw feed documents landing in ``folder``, as a stream, oldest first."""
     return (
         spark.readStream.schema(LANDED_DOCUMENTS)
@@ -61,7 +61,7 @@ def read_landed_documents(spark: SparkSession, folder: str, files_per_batch: int
 def _refresh(warehouse: Warehouse, touched_days, summaries: bool) -> None:
     if summaries:
         warehouse.refresh_daily(touched_days)
-        warehouse.refresh_magnitude()
+        warehouse.refresh_magnitude(touched_days)
 
 
 def ingest_features_stream(

@@ -136,3 +136,15 @@ def test_plan_is_broadcast_hash_join_without_python(spark, index):
     plan = index.nearest(pts)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_index_is_reused_while_boundaries_are_unchanged(spark, data_root):
+    import os
+
+    from seisflow.operators.geocode import shared_index
+    from seisflow.sources import tables
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    first = shared_index(tables.boundaries(spark, data_dir))
+    assert shared_index(tables.boundaries(spark, data_dir)) is first
+    assert shared_index(tables.boundaries(spark, data_dir), cap_m=100_000.0) is not first
