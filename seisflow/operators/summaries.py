@@ -24,7 +24,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seisflow.functions.magnitude import is_classified, magnitude_category
+from seisflow.functions.magnitude import (
+    MAGNITUDE_CLASSES,
+    TOP_CLASS,
+    is_classified,
+    magnitude_category,
+)
 from seisflow.functions.timefmt import utc_day
 from seisflow.schemas import DAILY_SUMMARY_COLUMNS, MAGNITUDE_SUMMARY_COLUMNS
 
@@ -50,6 +55,52 @@ def daily_summary(facts: DataFrame) -> DataFrame:
     )
 
 
+# Per-class event counts stored beside each daily summary row, in class order.
+CLASS_NAMES = [name for _, name in MAGNITUDE_CLASSES] + [TOP_CLASS]
+CLASS_COUNT_COLUMNS = [f"n_{name.lower()}" for name in CLASS_NAMES]
+
+
+def daily_rollup(facts: DataFrame) -> DataFrame:
+    """The daily summary plus, per row, the number of events in each
+    magnitude class. One scan yields both summaries: the magnitude summary is
+    the sum of these counts over days (:func:`magnitude_from_rollup`)."""
+    classified = is_classified(F.col("magnitude"))
+    category = magnitude_category(F.col("magnitude"))
+    counts = [
+        F.count_if(classified & (category == F.lit(name))).alias(col)
+        for name, col in zip(CLASS_NAMES, CLASS_COUNT_COLUMNS)
+    ]
+    return (
+        facts.where(F.col("country").isNotNull())
+        .groupBy("country", "continent", utc_day(F.col("time")).alias("day_ts"))
+        .agg(
+            F.count(F.lit(1)).alias("earthquakes_count"),
+            F.avg("magnitude").alias("avg_magnitude"),
+            F.avg("depth").alias("avg_depth"),
+            F.avg("significance").alias("avg_significance"),
+            *counts,
+        )
+        .select(*DAILY_SUMMARY_COLUMNS, *CLASS_COUNT_COLUMNS)
+    )
+
+
+def magnitude_from_rollup(rollup: DataFrame) -> DataFrame:
+    """The magnitude summary from per-day class counts (a small table)."""
+    long = rollup.unpivot(
+        ["country", "continent"],
+        CLASS_COUNT_COLUMNS,
+        "class_column",
+        "n",
+    )
+    name_of = F.create_map(*[x for c, n in zip(CLASS_COUNT_COLUMNS, CLASS_NAMES) for x in (F.lit(c), F.lit(n))])
+    return (
+        long.groupBy("country", "continent", name_of[F.col("class_column")].alias("magnitude_category"))
+        .agg(F.sum("n").cast("long").alias("earthquake_count"))
+        .where(F.col("earthquake_count") > 0)
+        .select(*MAGNITUDE_SUMMARY_COLUMNS)
+    )
+
+
 def magnitude_summary(facts: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Events of magnitude 3 or more per (country, continent, size class),
     optionally split further by ``extra_keys``."""

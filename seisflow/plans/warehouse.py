@@ -41,16 +41,18 @@ from seisflow.operators.merge import rows_to_insert
 from seisflow.operators.summaries import (
     DAILY_KEY,
     after_high_water,
+    CLASS_COUNT_COLUMNS,
     check_unique_daily_keys,
+    daily_rollup,
     daily_summary,
     high_water_mark,
+    magnitude_from_rollup,
     magnitude_summary,
     reconcile_days,
 )
-from seisflow.schemas import CLEAN_COLUMNS, FACT_COLUMNS
+from seisflow.schemas import CLEAN_COLUMNS, DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
 from seisflow.session import spread_over_cores
 from seisflow.sources.store import (
-    DailyMagnitudeTable,
     DailySummaryTable,
     FactStore,
     MagnitudeSummaryTable,
@@ -93,7 +95,6 @@ class Warehouse:
         self.facts = FactStore(spark, join_path(root, "facts"))
         self.daily = DailySummaryTable(spark, join_path(root, "daily_summary"))
         self.magnitude = MagnitudeSummaryTable(spark, join_path(root, "magnitude_summary"))
-        self.daily_magnitude = DailyMagnitudeTable(spark, join_path(root, "daily_magnitude"))
         self.quarantine_path = join_path(root, "quarantine")
         self.landings_path = join_path(root, "landing_reports")
         self.staging_root = join_path(root, "staging")
@@ -186,11 +187,11 @@ class Warehouse:
         """Recompute the touched days (all days when the summary is empty or
         ``touched_days`` is None) from the fact table."""
         if touched_days is None or self.daily_is_empty():
-            self.daily.write_all(daily_summary(self.facts.read()))
+            self.daily.write_all(daily_rollup(self.facts.read()))
             return
         if not touched_days:
             return
-        self.daily.replace_days(daily_summary(self.facts.read_days(touched_days)))
+        self.daily.replace_days(daily_rollup(self.facts.read_days(touched_days)))
 
     def refresh_daily_high_water(self) -> None:
         """The high-water-mark refresh: aggregate fact rows strictly after the
@@ -199,7 +200,9 @@ class Warehouse:
         if self.daily_is_empty():
             self.refresh_daily(None)
             return
-        target = self.daily.read()
+        # Rows this refresh writes get no class counts: they miss the events
+        # the mark skips, so the magnitude summary must not be derived from them.
+        target = self.daily.read_rollup().select(*DAILY_SUMMARY_COLUMNS)
         mark = high_water_mark(target)
         recent = self.facts.read().where(F.col("event_date") >= F.lit(mark.date()))
         delta = daily_summary(after_high_water(recent, mark))
@@ -226,27 +229,21 @@ class Warehouse:
         self.refresh_magnitude()
 
     def refresh_magnitude(self, touched_days: list[dt.date] | None = None) -> None:
-        """Bring the magnitude summary up to date.
+        """Rewrite the magnitude summary.
 
-        Per-day class counts are recomputed for the touched days only (all
-        days when ``touched_days`` is None or nothing is stored yet), then
-        summed over days into the summary, which is small. Recomputing whole
-        days from the fact table keeps this correct when a batch is replayed.
+        After a touched-days refresh of the daily summary (``touched_days``
+        given), it is summed from the daily table's per-class counts, which
+        the same scan produced, so the fact table is not read again. Without
+        them (``touched_days`` None, or rows written by a high-water-mark
+        refresh) it is rebuilt from the fact table (three columns read).
         """
-        if touched_days is None or not self.daily_magnitude.exists():
-            self.daily_magnitude.write_all(self._magnitude_by_day(self.facts.read()))
-        elif touched_days:
-            self.daily_magnitude.replace_days(self._magnitude_by_day(self.facts.read_days(touched_days)))
-        per_day = self.daily_magnitude.read()
-        self.magnitude.write(
-            per_day.groupBy("country", "continent", "magnitude_category").agg(
-                F.sum("earthquake_count").cast("long").alias("earthquake_count")
-            )
-        )
-
-    @staticmethod
-    def _magnitude_by_day(facts: DataFrame) -> DataFrame:
-        return magnitude_summary(facts, extra_keys=["event_date"])
+        if touched_days is not None and not self.daily_is_empty():
+            rollup = self.daily.read_rollup()
+            complete = rollup.where(F.col(CLASS_COUNT_COLUMNS[0]).isNull()).limit(1).count() == 0
+            if complete:
+                self.magnitude.write(magnitude_from_rollup(rollup))
+                return
+        self.magnitude.write(magnitude_summary(self.facts.read()))
 
     def seed_facts(self, facts: DataFrame) -> None:
         """Load an existing fact table export as this warehouse's fact table."""

@@ -37,6 +37,7 @@ DAILY_WITH_DATE = T.StructType(
         T.StructField("avg_magnitude", T.DoubleType()),
         T.StructField("avg_depth", T.DoubleType()),
         T.StructField("avg_significance", T.DoubleType()),
+        *[T.StructField(f"n_{name}", T.LongType()) for name in ("minor", "light", "moderate", "strong", "major", "great")],
         T.StructField("event_date", T.DateType()),
     ]
 )
@@ -135,11 +136,16 @@ class DailySummaryTable:
     def exists(self) -> bool:
         return _exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
+    def read_rollup(self) -> DataFrame:
+        """Stored rows with their per-class counts (null where unknown)."""
         if not self.exists():
             return self.spark.createDataFrame([], DAILY_WITH_DATE).drop("event_date")
         return self.spark.read.schema(DAILY_WITH_DATE).parquet(self.path).drop("event_date")
 
+    def read(self) -> DataFrame:
+        """The daily summary."""
+        return self.read_rollup().select(*schemas.DAILY_SUMMARY_COLUMNS)
+
     def write_all(self, summary: DataFrame) -> None:
         self._dated(summary).write.mode("overwrite").option(
             "partitionOverwriteMode", "static"
@@ -153,43 +159,13 @@ class DailySummaryTable:
 
     @staticmethod
     def _dated(summary: DataFrame) -> DataFrame:
-        return (
-            summary.select(*schemas.DAILY_SUMMARY_COLUMNS)
-            .withColumn("event_date", F.to_date("day_ts"))
-            .repartition("event_date")
-        )
-
-
-DAILY_MAGNITUDE = T.StructType(
-    MAGNITUDE_SUMMARY.fields + [T.StructField("event_date", T.DateType())]
-)
-
-
-class DailyMagnitudeTable:
-    """Magnitude-class counts per UTC day at ``path``, partitioned by day.
-
-    The magnitude summary is the sum of these over all days; keeping the
-    per-day counts lets an ingest recompute only the days it touched."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(DAILY_MAGNITUDE).parquet(self.path)
-
-    def write_all(self, counts: DataFrame) -> None:
-        counts.repartition("event_date").write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).partitionBy("event_date").parquet(self.path)
-
-    def replace_days(self, counts: DataFrame) -> None:
-        counts.repartition("event_date").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("event_date").parquet(self.path)
+        """Rows in the stored layout; class counts missing from ``summary``
+        are stored as null (unknown)."""
+        stored = [f.name for f in DAILY_WITH_DATE.fields if f.name != "event_date"]
+        cols = [
+            F.col(c) if c in summary.columns else F.lit(None).cast("long").alias(c) for c in stored
+        ]
+        return summary.select(*cols).withColumn("event_date", F.to_date("day_ts")).repartition("event_date")
 
 
 class MagnitudeSummaryTable:

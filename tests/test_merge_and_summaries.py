@@ -181,3 +181,29 @@ def test_fact_layout_reads_back_the_same_rows(spark, tmp_path):
     pruned = wh.facts.read_days([dt.date(2024, 1, 3)])
     assert pruned.count() == 1
     assert pruned.where(F.col("earthquake_id") == "e1").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_magnitude_summary_from_daily_class_counts(spark, data_root, scale):
+    import os
+
+    from seisflow.operators.summaries import daily_rollup, magnitude_from_rollup, magnitude_summary
+    from seisflow.sources import tables
+
+    facts = tables.history(spark, os.path.join(data_root, scale))
+    direct = sorted(tuple(r) for r in magnitude_summary(facts).collect())
+    rolled = sorted(tuple(r) for r in magnitude_from_rollup(daily_rollup(facts)).collect())
+    assert direct == rolled
+
+
+def test_high_water_rows_do_not_feed_the_magnitude_summary(spark, tmp_path):
+    load1, load2 = _fixture_loads()
+    wh = Warehouse(spark, str(tmp_path / "hwm_mag"))
+    wh.seed_facts(facts_df(spark, load1))
+    wh.refresh_daily(None)
+    wh.facts.append(facts_df(spark, load2))
+    wh.refresh_daily_high_water()
+    wh.refresh_magnitude([dt.date(2024, 1, 3)])
+    got = {(r.magnitude_category): r.earthquake_count for r in wh.magnitude.read().collect()}
+    # Built from the fact table: the late and midnight events are counted.
+    assert got == {"Minor": 1, "Light": 2, "Strong": 1, "Great": 1}
