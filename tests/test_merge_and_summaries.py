@@ -191,8 +191,8 @@ def test_magnitude_summary_from_daily_class_counts(spark, data_root, scale):
     from seisflow.sources import tables
 
     facts = tables.history(spark, os.path.join(data_root, scale))
-    direct = sorted(tuple(r) for r in magnitude_summary(facts).collect())
-    rolled = sorted(tuple(r) for r in magnitude_from_rollup(daily_rollup(facts)).collect())
+    direct = sorted((tuple(r) for r in magnitude_summary(facts).collect()), key=repr)
+    rolled = sorted((tuple(r) for r in magnitude_from_rollup(daily_rollup(facts)).collect()), key=repr)
     assert direct == rolled
 
 
