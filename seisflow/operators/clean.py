@@ -28,14 +28,12 @@ NAN_VALUE = "NaN value"
 LANDING_COLUMNS = ["window_start", "window_end", "fetch_date"]
 
 
-def flatten_features(features: DataFrame) -> DataFrame:
-    """One typed row per feed row; nothing is dropped or rewritten.
-
-    Coordinates are read by position with ``get``, which gives null past the
-    end of a short list instead of failing.
-    """
+def _flat_columns() -> list[Column]:
+    """Typed event columns of a feed row. Coordinates are read by position
+    with ``get``, which gives null past the end of a short list instead of
+    failing."""
     coords = F.col("geometry.coordinates")
-    return features.select(
+    return [
         F.col("feature_id").alias("earthquake_id"),
         F.get(coords, 0).alias("lon"),
         F.get(coords, 1).alias("lat"),
@@ -44,6 +42,14 @@ def flatten_features(features: DataFrame) -> DataFrame:
         event_time(F.col("properties.time")).alias("time"),
         F.col("properties.alert").alias("alert"),
         F.col("properties.sig").alias("significance"),
+    ]
+
+
+def flatten_features(features: DataFrame) -> DataFrame:
+    """One typed row per feed row; nothing is dropped or rewritten."""
+    coords = F.col("geometry.coordinates")
+    return features.select(
+        *_flat_columns(),
         "window_start",
         "window_end",
         "fetched_at",
@@ -83,22 +89,10 @@ def classify_features(features: DataFrame) -> DataFrame:
     One pass serves both outputs: clean rows (reason null) and quarantined rows
     (reason set, with the raw geometry and properties kept for replay).
     """
-    coords = F.col("geometry.coordinates")
-    time = event_time(F.col("properties.time"))
-    return features.select(
-        "*",
-        F.col("feature_id").alias("earthquake_id"),
-        F.get(coords, 0).alias("lon"),
-        F.get(coords, 1).alias("lat"),
-        F.get(coords, 2).alias("depth"),
-        F.col("properties.mag").alias("magnitude"),
-        time.alias("time"),
-        F.col("properties.alert").alias("alert"),
-        F.col("properties.sig").alias("significance"),
-    ).withColumn(
+    return features.select("*", *_flat_columns()).withColumn(
         "reject_reason",
         reject_reason(
-            coords,
+            F.col("geometry.coordinates"),
             F.col("earthquake_id"),
             F.col("lon"),
             F.col("lat"),

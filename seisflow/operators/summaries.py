@@ -169,19 +169,6 @@ def high_water_refresh(target: DataFrame, facts: DataFrame) -> DataFrame:
     return upsert_daily(target, delta)
 
 
-def touched_days_refresh(target: DataFrame, facts: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Replace the target's rows of ``days`` with a recomputation from ``facts``.
-
-    ``facts`` should carry ``event_date`` so the read is pruned to those days.
-    """
-    if not days:
-        return target.select(*DAILY_SUMMARY_COLUMNS)
-    day_filter = F.col("event_date").isin(days)
-    fresh = daily_summary(facts.where(day_filter))
-    kept = target.where(~F.to_date("day_ts").isin(days))
-    return kept.select(*DAILY_SUMMARY_COLUMNS).unionByName(fresh)
-
-
 def reconcile_days(facts: DataFrame, summary: DataFrame) -> DataFrame:
     """Days whose summary count differs from the fact table's rows with a
     country; either side may be 0. Sound because the fact table is insert-only."""

@@ -36,7 +36,7 @@ from seisflow.sources.documents import (
     land_documents,
     parse_documents,
 )
-from seisflow.sources.store import FACT_WITH_DATE, join_path, write_once
+from seisflow.sources.store import join_path, write_once
 
 GEOCODED_COLUMNS = [
     "earthquake_id",
@@ -262,10 +262,6 @@ def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACT_WITH_DATE).parquet(path)
-
-
 # -- what the jobs return, stated in SQL (DuckDB dialect) -------------------
 
 WRITE_FACT_PARTITIONED_SQL = """

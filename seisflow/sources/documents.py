@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from seisflow import schemas
 from seisflow.functions.timefmt import landing_name
 
-NOT_A_FEATURE_COLLECTION = "malformed JSON or no features key"
 MALFORMED_JSON = "malformed JSON"
 NO_FEATURES = "no features list"
 
@@ -28,20 +27,8 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 
 def failed_documents(parsed: DataFrame) -> DataFrame:
-    """Documents that yield nothing because they do not parse."""
-    return parsed.where(F.col("features").isNull()).select(
-        "doc_id",
-        "window_start",
-        "window_end",
-        "fetched_at",
-        F.lit(NOT_A_FEATURE_COLLECTION).alias("error"),
-    )
-
-
-def unparseable_documents(docs: DataFrame) -> DataFrame:
-    """Documents that yield nothing, with why: the body is not JSON, or it is
-    JSON without a ``features`` list. For re-fetching the windows."""
-    parsed = parse_documents(docs)
+    """Documents of :func:`parse_documents` that yield nothing, with why: the
+    body is not JSON, or it is JSON without a ``features`` list."""
     return parsed.where(F.col("features").isNull()).select(
         "doc_id",
         "window_start",
@@ -54,6 +41,11 @@ def unparseable_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def unparseable_documents(docs: DataFrame) -> DataFrame:
+    """Raw documents that do not parse, with the reason, for re-fetching."""
+    return failed_documents(parse_documents(docs))
+
+
 def document_features(parsed: DataFrame) -> DataFrame:
     """One row per feature of each parsed document, in document order."""
     return parsed.where(F.col("features").isNotNull()).select(
