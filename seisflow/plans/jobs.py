@@ -122,7 +122,9 @@ def regeocode_history(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     out_path = join_path(wh.root, "regeocoded")
-    flagged.write.mode("overwrite").partitionBy("event_date").parquet(out_path)
+    flagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "event_date"
+    ).parquet(out_path)
     redone = spark.read.parquet(out_path)
     days = sorted(
         r["event_date"]

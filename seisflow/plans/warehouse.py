@@ -122,7 +122,9 @@ class Warehouse:
             "reject_reason",
             F.when(clean, F.lit(CLEAN)).otherwise(F.lit(REJECTED)).alias("status"),
         )
-        staged.write.mode("overwrite").partitionBy("status").parquet(path)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "status"
+        ).parquet(path)
         return self.spark.read.parquet(path)
 
     def ingest(

@@ -24,8 +24,6 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Day partitions are rewritten one by one; other days must survive.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
