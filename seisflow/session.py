@@ -82,17 +82,21 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "seisflow", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def spread_over_cores(df):
-    """Redistribute a scanned DataFrame round-robin over all cores when it has
-    fewer partitions than there are cores.
+def spread_over_cores(df, max_factor: int = 16):
+    """Redistribute a scanned DataFrame round-robin over more cores when it
+    has fewer partitions than there are cores.
 
     A small Parquet file with one row group scans as a single task; before a
-    CPU-heavy per-row step (such as geocoding) the rows are spread so every
-    core works. Large inputs already scan as many partitions and pass through
-    unchanged. Meant for plans without a shuffle, whose partition count is
-    known without running anything.
+    CPU-heavy per-row step (such as geocoding) the rows are spread so more
+    cores work, at most ``max_factor`` tasks per scanned partition so a small
+    input on a large cluster does not become thousands of tiny tasks. Large
+    inputs already scan as many partitions and pass through unchanged. Meant
+    for plans without a shuffle, whose partition count is known without
+    running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    scanned = max(df.rdd.getNumPartitions(), 1)
+    target = min(cores, scanned * max_factor)
+    if scanned < target:
+        return df.repartition(target)
     return df

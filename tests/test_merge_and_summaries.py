@@ -207,3 +207,27 @@ def test_high_water_rows_do_not_feed_the_magnitude_summary(spark, tmp_path):
     got = {(r.magnitude_category): r.earthquake_count for r in wh.magnitude.read().collect()}
     # Built from the fact table: the late and midnight events are counted.
     assert got == {"Minor": 1, "Light": 2, "Strong": 1, "Great": 1}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_weighted_series_equals_plain_mean_of_events(spark, data_root, scale):
+    import math
+    import os
+
+    from seisflow.plans import reports
+    from tests.sqlcheck import duck
+
+    data_dir = os.path.join(data_root, scale)
+    plain = {
+        (c, d): (n, m)
+        for c, d, n, m in duck(data_dir).execute(
+            "SELECT continent, date_trunc('day', time AT TIME ZONE 'UTC') AS d, count(*), avg(magnitude) "
+            "FROM quake_history WHERE country IS NOT NULL GROUP BY continent, d"
+        ).fetchall()
+    }
+    got = reports.continent_magnitude_series(spark, data_dir).collect()
+    assert len(got) == len(plain)
+    for r in got:
+        n, m = plain[(r.continent, r.day_ts)]
+        assert r.earthquakes_count == n
+        assert (math.isnan(m) and math.isnan(r.avg_magnitude)) or r.avg_magnitude == pytest.approx(m, rel=1e-9)
