@@ -137,16 +137,16 @@ def with_landing(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fetch_date", utc_date(F.col("fetched_at")))
 
 
-def validate_landings(clean: DataFrame) -> DataFrame:
+def validate_landings(clean: DataFrame, landing: list[str] = LANDING_COLUMNS) -> DataFrame:
     """Pass or fail each landing of clean rows as a whole.
 
-    One row per landing with at least one clean row: ``kept_rows``,
-    ``null_significance`` and ``passed``. A single aggregate with partial
-    aggregation; the result has one row per landing.
+    One row per landing (the ``landing`` columns) with at least one clean row:
+    ``kept_rows``, ``null_significance`` and ``passed``. A single aggregate
+    with partial aggregation; the result has one row per landing.
     """
+    rows = clean if "fetch_date" in clean.columns else with_landing(clean)
     return (
-        with_landing(clean)
-        .groupBy(*LANDING_COLUMNS)
+        rows.groupBy(*landing)
         .agg(
             F.count(F.lit(1)).alias("kept_rows"),
             F.count_if(F.col("significance").isNull()).alias("null_significance"),

@@ -276,10 +276,6 @@ def build_index(
     )
 
 
-def nearest_country(points: DataFrame, index: BoundaryIndex, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    return index.nearest(points, lon, lat)
-
-
 def assign_country(points: DataFrame, index: BoundaryIndex, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Like :func:`nearest_country`, with the stored defaults: an unmatched or
     empty country becomes ``Unknown``; continent is never defaulted."""

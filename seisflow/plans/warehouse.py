@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from seisflow import schemas
 
 from seisflow.functions.timefmt import utc_date
-from seisflow.operators.clean import classify_features, with_landing
+from seisflow.operators.clean import classify_features, validate_landings, with_landing
 from seisflow.operators.geocode import UNKNOWN_COUNTRY, BoundaryIndex
 from seisflow.operators.merge import rows_to_insert
 from seisflow.operators.summaries import (
@@ -149,10 +149,7 @@ class Warehouse:
             "run_tag"
         ).parquet(self.quarantine_path)
 
-        landings = clean.groupBy(*landing).agg(
-            F.count(F.lit(1)).alias("kept_rows"),
-            F.count_if(F.col("significance").isNull()).alias("null_significance"),
-        ).withColumn("passed", F.col("null_significance") == 0)
+        landings = validate_landings(clean, landing)
         report.landings_path = join_path(self.landings_path, tag)
         landings.write.mode("overwrite").parquet(report.landings_path)
         landings = self.spark.read.parquet(report.landings_path)
