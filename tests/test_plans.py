@@ -75,3 +75,20 @@ def test_hot_key_merge_is_whole(spark):
 def test_history_table_reads_declared_schema(spark, data_root):
     df = tables.history(spark, os.path.join(data_root, "odd"))
     assert [f.name for f in df.schema.fields][:3] == ["earthquake_id", "position", "depth"]
+
+
+def test_fact_files_are_sorted_within_each_day(spark, data_root, tmp_path):
+    import pyarrow.parquet as pq
+
+    wh = Warehouse(spark, str(tmp_path / "sorted"))
+    wh.seed_facts(tables.history(spark, os.path.join(data_root, "odd")))
+    files = wh.read_facts().inputFiles()
+    assert files
+    for f in files:
+        assert "/event_date=" in f
+        t = pq.read_table(f.replace("file://", ""), columns=["earthquake_id", "continent", "country"])
+        keys = [
+            tuple("" if v is None else v for v in row)
+            for row in zip(*(t.column(c).to_pylist() for c in ["earthquake_id", "continent", "country"]))
+        ]
+        assert keys == sorted(keys), f
