@@ -24,7 +24,7 @@ def feature(
     net="xx",
     kind="earthquake",
 ):
-    """One feed row in the stored feature layout."""
+    """One made-up feed row in the stored feature layout."""
     geometry = None if coords is None else {"type": "Point", "coordinates": coords}
     props = {
         "mag": mag, "magType": "ml", "place": "somewhere", "time": time_ms, "updated": updated,

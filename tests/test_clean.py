@@ -17,7 +17,7 @@ from tests.helpers import feature, features_df, ts
 
 
 def test_one_feature_becomes_one_row(spark):
-    # The single-feature case: id eq123 at (-120.5, 34.2), 10 km deep.
+    # A made-up feature: id eq123 at (-120.5, 34.2), 10 km deep.
     df = features_df(spark, [feature("eq123", [-120.5, 34.2, 10.0], 5.4, 1700000000000, sig=1)])
     row = drop_incomplete(df).select(
         "*",
