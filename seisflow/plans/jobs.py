@@ -25,6 +25,7 @@ from seisflow.operators.summaries import (
     summary_drift as drift_rows,
     upsert_daily,
 )
+from seisflow.plans.reports import utc_output
 from seisflow.plans.warehouse import DOCUMENT_LANDING, Warehouse
 from seisflow.schemas import DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
 from seisflow.session import configure, new_run_dir, spread_over_cores
@@ -559,3 +560,11 @@ INGEST_RAW_DOCUMENTS_SQL = f"""
 WITH {_documents_merged()}
 SELECT *, CAST(time AS DATE) AS event_date FROM merged
 """
+
+
+# Timestamps these statements pass through from the tables come out as UTC
+# wall-clock values.
+GEOCODE_EVENTS_SQL = utc_output(GEOCODE_EVENTS_SQL, "window_start", "window_end", "fetched_at")
+REGEOCODE_HISTORY_SQL = utc_output(REGEOCODE_HISTORY_SQL, "time")
+SCAN_FACT_DAYS_SQL = utc_output(SCAN_FACT_DAYS_SQL, "time")
+LAND_RAW_DOCUMENTS_SQL = utc_output(LAND_RAW_DOCUMENTS_SQL, "window_start", "window_end")

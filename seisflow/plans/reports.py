@@ -642,3 +642,29 @@ SELECT window_start, window_end, reject_reason, count(*) AS rows, count(DISTINCT
 FROM ({_CLASSIFIED}) WHERE reject_reason IS NOT NULL
 GROUP BY window_start, window_end, reject_reason
 """
+
+
+def utc_output(sql: str, *columns: str) -> str:
+    """``sql`` with the named timestamp columns given as UTC wall-clock
+    timestamps without a time zone, the way Spark returns timestamps."""
+    cols = ", ".join(f"{c} AT TIME ZONE 'UTC' AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({cols}) FROM ({sql})"
+
+
+# Timestamps these statements pass through from the tables come out as UTC
+# wall-clock values.
+_WINDOW = ("window_start", "window_end")
+FLATTEN_FEATURES_SQL = utc_output(FLATTEN_FEATURES_SQL, *_WINDOW, "fetched_at")
+DROP_INCOMPLETE_SQL = utc_output(DROP_INCOMPLETE_SQL, *_WINDOW, "fetched_at")
+REJECTED_FEATURES_SQL = utc_output(REJECTED_FEATURES_SQL, *_WINDOW, "fetched_at")
+VALIDATE_BATCH_SQL = utc_output(VALIDATE_BATCH_SQL, *_WINDOW)
+WINDOW_FEATURE_COUNTS_SQL = utc_output(WINDOW_FEATURE_COUNTS_SQL, *_WINDOW)
+REJECT_REASONS_BY_WINDOW_SQL = utc_output(REJECT_REASONS_BY_WINDOW_SQL, *_WINDOW)
+FEED_REQUEST_PARAMS_SQL = utc_output(FEED_REQUEST_PARAMS_SQL, *_WINDOW)
+FETCH_WINDOW_OUTCOMES_SQL = utc_output(FETCH_WINDOW_OUTCOMES_SQL, *_WINDOW, "first_success_at")
+PARSE_FEED_DOCUMENTS_SQL = utc_output(PARSE_FEED_DOCUMENTS_SQL, *_WINDOW, "fetched_at")
+FAILED_DOCUMENT_REPORT_SQL = utc_output(FAILED_DOCUMENT_REPORT_SQL, *_WINDOW, "fetched_at")
+DUPLICATE_STORED_KEYS_SQL = utc_output(DUPLICATE_STORED_KEYS_SQL, "time")
+EVENT_MAP_POINTS_SQL = utc_output(EVENT_MAP_POINTS_SQL, "time")
+TOP_SIGNIFICANT_EVENTS_SQL = utc_output(TOP_SIGNIFICANT_EVENTS_SQL, "time")
+STALE_STORED_EVENTS_SQL = utc_output(STALE_STORED_EVENTS_SQL, "time")
