@@ -179,9 +179,9 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged fact rows after the daily summary's high-water mark."""
-    wh, _ = _ingested(spark, data_dir, "high_water_filter")
-    mark = high_water_mark(wh.daily.read())
+    """Merged fact rows after the high-water mark of the history's daily summary."""
+    mark = high_water_mark(daily_summary(tables.history(spark, data_dir)))
+    wh, _ = _ingested(spark, data_dir, "high_water_filter", summary_first=False)
     return after_high_water(wh.read_facts(), mark).select(*FACT_COLUMNS)
 
 
@@ -193,9 +193,10 @@ def high_water_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days whose stored daily summary disagrees with the merged fact table."""
-    wh, _ = _ingested(spark, data_dir, "summary_reconcile")
-    return reconcile_days(wh.read_facts(), wh.daily.read())
+    """Days whose daily summary (of the stored history) disagrees with the
+    merged fact table."""
+    wh, _ = _ingested(spark, data_dir, "summary_reconcile", summary_first=False)
+    return reconcile_days(wh.read_facts(), daily_summary(tables.history(spark, data_dir)))
 
 
 def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,8 +94,12 @@ def spread_over_cores(df, max_factor: int = 16):
     for plans without a shuffle, whose partition count is known without
     running anything.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    scanned = max(df.rdd.getNumPartitions(), 1)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = max(df.rdd.getNumPartitions(), 1)
+    except Exception:
+        # Sessions without a local context (remote clients) keep the plan as is.
+        return df
     target = min(cores, scanned * max_factor)
     if scanned < target:
         return df.repartition(target)
