@@ -103,49 +103,11 @@ def nearest_country(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _regeocoded(facts: DataFrame, index: BoundaryIndex) -> DataFrame:
-    """Stored rows with country and continent assigned again, the stored
-    values kept as ``old_country`` / ``old_continent``, and ``changed``."""
-    located = assign_country(
-        facts.withColumnRenamed("country", "old_country")
-        .withColumnRenamed("continent", "old_continent")
-        .withColumn("lon", F.col("position.lon"))
-        .withColumn("lat", F.col("position.lat")),
-        index,
-    ).drop("lon", "lat")
-    return located.withColumn(
-        "changed",
-        ~(
-            F.col("country").eqNullSafe(F.col("old_country"))
-            & F.col("continent").eqNullSafe(F.col("old_continent"))
-        ),
-    )
-
-
 def regeocode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-assign country and continent of every stored event with the current
-    boundaries, flag what changed, and rewrite the stored days that changed.
-
-    Only the days with a change are written: their rows are materialized
-    (keeping the old values) and then replace those day partitions; the other
-    days are left untouched and their rows are re-derived on read."""
+    boundaries, flag what changed, and rewrite the stored days that changed."""
     wh = _warehouse(spark, data_dir, "regeocode_history")
-    index = _index(spark, data_dir)
-    out = [*FACT_COLUMNS, "old_country", "old_continent", "changed"]
-    flagged = _regeocoded(wh.read_facts(), index)
-    days = sorted(
-        r["event_date"] for r in flagged.where("changed").select("event_date").distinct().collect()
-    )
-    if not days:
-        return flagged.select(*out)
-    changed_path = join_path(wh.root, "regeocoded_days")
-    flagged.where(F.col("event_date").isin(days)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("event_date").parquet(changed_path)
-    redone = spark.read.parquet(changed_path)
-    wh.facts.replace_days(redone.select(*FACT_COLUMNS))
-    untouched = _regeocoded(wh.read_facts().where(~F.col("event_date").isin(days)), index)
-    return redone.select(*out).unionByName(untouched.select(*out))
+    return wh.regeocode(_index(spark, data_dir))
 
 
 # -- merge and ingest -----------------------------------------------------

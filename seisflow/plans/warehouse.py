@@ -36,7 +36,7 @@ from seisflow import schemas
 
 from seisflow.functions.timefmt import utc_date
 from seisflow.operators.clean import classify_features, validate_landings, with_landing
-from seisflow.operators.geocode import UNKNOWN_COUNTRY, BoundaryIndex
+from seisflow.operators.geocode import UNKNOWN_COUNTRY, BoundaryIndex, assign_country
 from seisflow.operators.merge import rows_to_insert
 from seisflow.operators.summaries import (
     DAILY_KEY,
@@ -244,6 +244,51 @@ class Warehouse:
                 return
         self.magnitude.write(magnitude_summary(self.facts.read()))
 
+    # -- re-geocoding -----------------------------------------------------
+
+    @staticmethod
+    def _regeocoded(facts: DataFrame, index: BoundaryIndex) -> DataFrame:
+        """Stored rows with country and continent assigned again, the stored
+        values kept as ``old_country`` / ``old_continent``, and ``changed``."""
+        located = assign_country(
+            facts.withColumnRenamed("country", "old_country")
+            .withColumnRenamed("continent", "old_continent")
+            .withColumn("lon", F.col("position.lon"))
+            .withColumn("lat", F.col("position.lat")),
+            index,
+        ).drop("lon", "lat")
+        return located.withColumn(
+            "changed",
+            ~(
+                F.col("country").eqNullSafe(F.col("old_country"))
+                & F.col("continent").eqNullSafe(F.col("old_continent"))
+            ),
+        )
+
+    def regeocode(self, index: BoundaryIndex) -> DataFrame:
+        """Assign every stored event its country again with ``index``, rewrite
+        the day partitions where an assignment changed, and return every
+        stored row with its old and new values and ``changed``.
+
+        Only the days with a change are written: their rows are materialized
+        (keeping the old values) and then replace those day partitions; the
+        other days are left untouched and their rows are re-derived on read."""
+        out = [*FACT_COLUMNS, "old_country", "old_continent", "changed"]
+        flagged = self._regeocoded(self.facts.read(), index)
+        days = sorted(
+            r["event_date"] for r in flagged.where("changed").select("event_date").distinct().collect()
+        )
+        if not days:
+            return flagged.select(*out)
+        changed_path = join_path(self.root, "regeocoded", uuid.uuid4().hex[:12])
+        flagged.where(F.col("event_date").isin(days)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("event_date").parquet(changed_path)
+        redone = self.spark.read.parquet(changed_path)
+        self.facts.replace_days(redone.select(*FACT_COLUMNS))
+        untouched = self._regeocoded(self.facts.read().where(~F.col("event_date").isin(days)), index)
+        return redone.select(*out).unionByName(untouched.select(*out))
+
     def seed_facts(self, facts: DataFrame) -> None:
         """Load an existing fact table export as this warehouse's fact table."""
         self.facts.write_all(facts.select(*FACT_COLUMNS))

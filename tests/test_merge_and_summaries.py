@@ -231,3 +231,22 @@ def test_weighted_series_equals_plain_mean_of_events(spark, data_root, scale):
         n, m = plain[(r.continent, r.day_ts)]
         assert r.earthquakes_count == n
         assert (math.isnan(m) and math.isnan(r.avg_magnitude)) or r.avg_magnitude == pytest.approx(m, rel=1e-9)
+
+
+def test_regeocode_rewrites_only_changed_days(spark, tmp_path, boundaries):
+    rows = [
+        fact("r1", ts(2024, 4, 1, 1), 3.0, country="Alpha", continent="A", lon=2.0, lat=2.0),
+        fact("r2", ts(2024, 4, 2, 1), 3.0, country="Beta", continent="B", lon=2.0, lat=3.0),  # wrong country
+        fact("r3", ts(2024, 4, 3, 1), 3.0, country=None, continent=None, lon=13.0, lat=5.0),  # legacy row
+    ]
+    wh = Warehouse(spark, str(tmp_path / "regeo"))
+    wh.seed_facts(facts_df(spark, rows))
+    before = {f for f in wh.read_facts().inputFiles() if "event_date=2024-04-01" in f}
+    out = {r.earthquake_id: r for r in wh.regeocode(boundaries).collect()}
+    assert not out["r1"].changed
+    assert out["r2"].changed and out["r2"].country == "Alpha" and out["r2"].old_country == "Beta"
+    assert out["r3"].changed and out["r3"].country == "Unknown" and out["r3"].old_country is None
+    stored = {r.earthquake_id: r.country for r in wh.read_facts().collect()}
+    assert stored == {"r1": "Alpha", "r2": "Alpha", "r3": "Unknown"}
+    after = {f for f in wh.read_facts().inputFiles() if "event_date=2024-04-01" in f}
+    assert before == after
