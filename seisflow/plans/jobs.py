@@ -31,6 +31,7 @@ from seisflow.schemas import DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
 from seisflow.session import configure, new_run_dir, spread_over_cores
 from seisflow.sources import tables
 from seisflow.sources.documents import (
+    LANDING,
     as_feed_features,
     document_features,
     failed_documents,
@@ -177,9 +178,10 @@ def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows where the high-water-mark summary and a touched-days refresh disagree."""
     wh, report = _ingested(spark, data_dir, "summary_drift")
     hwm_path = join_path(wh.root, "daily_summary_high_water")
-    high_water_refresh(wh.daily.read(), wh.read_facts()).write.mode("overwrite").parquet(hwm_path)
+    hwm = high_water_refresh(wh.daily.read(), wh.read_facts())
+    hwm.write.mode("overwrite").parquet(hwm_path)
     wh.refresh_daily(report.touched_days)
-    return drift_rows(spark.read.parquet(hwm_path), wh.daily.read())
+    return drift_rows(spark.read.schema(hwm.schema).parquet(hwm_path), wh.daily.read())
 
 
 def merge_upsert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +237,7 @@ def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     path = join_path(new_run_dir(spark, "land_raw_documents"), "landing")
     land_documents(tables.documents(spark, data_dir), path)
-    return spark.read.parquet(path).select(
+    return spark.read.schema(LANDING).parquet(path).select(
         "landing_name", "window_start", "window_end", "doc_id", "payload_bytes", "payload"
     )
 

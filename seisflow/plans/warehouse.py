@@ -125,7 +125,8 @@ class Warehouse:
         staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
             "status"
         ).parquet(path)
-        return self.spark.read.parquet(path)
+        # Read back with the written schema: an empty batch leaves no files.
+        return self.spark.read.schema(staged.schema).parquet(path)
 
     def ingest(
         self,
@@ -152,7 +153,7 @@ class Warehouse:
         landings = validate_landings(clean, landing)
         report.landings_path = join_path(self.landings_path, tag)
         landings.write.mode("overwrite").parquet(report.landings_path)
-        landings = self.spark.read.parquet(report.landings_path)
+        landings = self.spark.read.schema(landings.schema).parquet(report.landings_path)
         report.failed_landings = landings.where(~F.col("passed")).count()
         if report.failed_landings:
             log.warning("%d landing(s) failed validation; see %s", report.failed_landings, report.landings_path)
@@ -284,7 +285,7 @@ class Warehouse:
         flagged.where(F.col("event_date").isin(days)).write.mode("overwrite").option(
             "partitionOverwriteMode", "static"
         ).partitionBy("event_date").parquet(changed_path)
-        redone = self.spark.read.parquet(changed_path)
+        redone = self.spark.read.schema(flagged.schema).parquet(changed_path)
         self.facts.replace_days(redone.select(*FACT_COLUMNS))
         untouched = self._regeocoded(self.facts.read().where(~F.col("event_date").isin(days)), index)
         return redone.select(*out).unionByName(untouched.select(*out))

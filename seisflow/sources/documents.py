@@ -12,10 +12,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seisflow import schemas
 from seisflow.functions.timefmt import landing_name
 
+# The raw landing table: one row per landed window.
+LANDING = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("payload_bytes", T.LongType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("landing_name", T.StringType()),
+    ]
+)
+
 MALFORMED_JSON = "malformed JSON"
 NO_FEATURES = "no features list"
 

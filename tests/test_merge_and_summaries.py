@@ -250,3 +250,11 @@ def test_regeocode_rewrites_only_changed_days(spark, tmp_path, boundaries):
     assert stored == {"r1": "Alpha", "r2": "Alpha", "r3": "Unknown"}
     after = {f for f in wh.read_facts().inputFiles() if "event_date=2024-04-01" in f}
     assert before == after
+
+
+def test_empty_batch_changes_nothing(spark, tmp_path, boundaries):
+    wh = Warehouse(spark, str(tmp_path / "empty_batch"))
+    wh.seed_facts(facts_df(spark, [fact("e1", ts(2024, 1, 1, 12), 2.0)]))
+    report = wh.ingest(features_df(spark, []), boundaries)
+    assert report.touched_days == [] and report.failed_landings == 0
+    assert wh.read_facts().count() == 1
