@@ -258,3 +258,20 @@ def test_empty_batch_changes_nothing(spark, tmp_path, boundaries):
     report = wh.ingest(features_df(spark, []), boundaries)
     assert report.touched_days == [] and report.failed_landings == 0
     assert wh.read_facts().count() == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_distribution_shares_sum_to_one(spark, data_root, scale):
+    import os
+
+    from seisflow.plans import reports
+
+    rows = reports.event_distribution(spark, os.path.join(data_root, scale)).collect()
+    totals, shares = {}, {}
+    for r in rows:
+        totals[r.dimension] = totals.get(r.dimension, 0) + r.events
+        shares[r.dimension] = shares.get(r.dimension, 0.0) + r.share
+    assert set(totals) == {"magnitude_category", "country", "continent"}
+    assert len(set(totals.values())) == 1
+    assert all(s == pytest.approx(1.0) for s in shares.values())
+    assert sum(1 for r in rows if r.dimension == "continent" and r.label is None) <= 1
