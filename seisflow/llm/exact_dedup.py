@@ -2,8 +2,9 @@
 
 Spark samples splitters and range-partitions the normalised texts; an external
 sort within each partition then puts equal texts next to each other, where
-whole texts are compared. Nothing but the sort order brings copies together,
-so no fingerprint collision can join two different texts within a partition.
+whole texts are compared. Splitters are drawn from the first characters only,
+which keeps the sample that reaches the driver small; the sort goes on through
+the whole text.
 
 One text can make up a large part of all rows. The sort key therefore ends in
 a salt taken from the row's id, which spreads the copies of a text over many
@@ -20,6 +21,8 @@ from seisflow.llm.common import stored
 
 #: Parts that the copies of one text are spread over.
 SALTS = 64
+#: Characters that partition boundaries are drawn from.
+LEAD_CHARS = 32
 _WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -38,8 +41,9 @@ def exact_duplicates(documents: DataFrame, salts: int = SALTS) -> DataFrame:
         F.length(text).alias("chars"),
         F.regexp_replace(text, _WHITE_SPACE, "").alias("content"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
-    ).repartitionByRange("content", "salt")
-    run = Window.partitionBy("content", "salt")
+    ).withColumn("lead", F.left("content", F.lit(LEAD_CHARS)))
+    rows = rows.repartitionByRange("lead", "salt")
+    run = Window.partitionBy("lead", "salt", "content")
     best_first = run.orderBy(F.desc("chars"), F.asc_nulls_last("doc_id"))
     rows = stored(
         rows.select(
