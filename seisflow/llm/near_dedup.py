@@ -37,6 +37,9 @@ SIMILARITY = 0.8
 #: the 28 with probability 0.9998.
 SKETCHES = 28
 TAKEN = 6
+#: Ids of candidates are sent to all executors up to this number (64 MiB), so
+#: that only the texts of candidates are moved; beyond it the texts are joined.
+BROADCAST_IDS = 1 << 23
 
 _WORD = re.compile(r"\w+")
 _WORDS_REMEMBERED = 1_000_000
@@ -181,22 +184,24 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches")),
         "distinct-texts",
     )
-    shared = copies.select("first_id", F.posexplode("sketches").alias("at", "sketch"))
-    rank = F.struct(F.xxhash64("first_id", F.col("at") % 4), "first_id")
+    shared = copies.select("first_id", F.explode("sketches").alias("sketch"))
+    rank = F.struct(F.xxhash64("first_id", F.col("sketch") % 4), "first_id")
     leaders = (
-        shared.groupBy("at", "sketch")
+        shared.groupBy("sketch")
         .agg(F.min(rank)["first_id"].alias("leader"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
     pairs = (
-        shared.join(leaders, ["at", "sketch"])
+        shared.join(leaders, "sketch")
         .where("first_id != leader")
         .select(F.least("first_id", "leader").alias("a"), F.greatest("first_id", "leader").alias("b"))
         .distinct()
     )
     pairs = stored(pairs, "candidate-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+    if involved.count() <= BROADCAST_IDS:
+        involved = F.broadcast(involved)
     texts = stored(rows.select("doc_id", "items").join(involved, "doc_id", "left_semi"), "candidate-texts")
     texts = texts.dropDuplicates(["doc_id"])
 
