@@ -29,7 +29,11 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Segmentations given per text.
 BEST = 3
-_UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_LETTER = r"[^\W\d_¹²³]"
+_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Also parts letters from other characters.
+_LETTERS_OR_NOT = re.compile(rf"{SPACE}*(?:{_LETTER}+|(?:(?!{_LETTER})[^{SPACE}])+)|{SPACE}+")
+_MIXED = re.compile(rf"{_LETTER}(?!{_LETTER}).|(?!{_LETTER})[^{SPACE}]{_LETTER}", re.S)
 #: Stands for a space mark that is part of the text itself.
 _OWN_MARK = "\ue000"
 _REMEMBERED = 1_000_000
@@ -63,26 +67,38 @@ class PieceLattice:
                 texts.append(piece.replace(SPACE, " ").encode())
         self.texts = np.array(texts, object)
         self.byte_score = -2 * math.log(2 + len(texts))
-        self.longest = max(map(len, self.pieces))
-        self._known: dict[str, list[Segmentation]] = {}
-
-    def _arcs(self, unit: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """By end position: start, score and ids of the pieces that end there."""
-        find, longest = self.pieces.get, self.longest
-        arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[]]
-        for end in range(1, len(unit) + 1):
-            arcs.append(
-                [
-                    (start, found[0], found[1])
-                    for start in range(max(0, end - longest), end)
-                    if (found := find(unit[start:end]))
-                ]
-            )
-            last = unit[end - 1]
-            if last not in self.pieces:
-                data = (SPACE if last == _OWN_MARK else last).encode("utf-8", "replace")
-                arcs[end].append((end - 1, self.byte_score * len(data), tuple(self.byte_ids[b] for b in data)))
-        return arcs
+        # Every beginning of a piece, so that a search can stop early.
+        self._beginnings: dict[str, tuple] = {p[:n]: () for p in self.pieces for n in range(1, len(p))}
+        self._beginnings |= self.pieces
+        # Where no piece joins letters with other characters, neither does a unit:
+        # smaller units recur more often.
+        self.unit = _WORD if any(map(_MIXED.search, self.pieces)) else _LETTERS_OR_NOT
+        # By unit: the best ids and score, what the second best loses, and all of them.
+        self._known: dict[str, tuple[bytes, float, float, list[Segmentation]]] = {}
+
+    def _lattice(self, unit: str) -> tuple[list[list[tuple[int, float, tuple[int, ...]]]], list[float]]:
+        """By end position: start, score and ids of the pieces that end there, and
+        the best score of the text before it."""
+        find, n = self._beginnings.get, len(unit)
+        arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
+        forward = [0.0] + [-math.inf] * n
+        for start in range(n):
+            before = forward[start]
+            if unit[start] not in self.pieces:
+                own = (SPACE if unit[start] == _OWN_MARK else unit[start]).encode("utf-8", "replace")
+                score = self.byte_score * len(own)
+                arcs[start + 1].append((start, score, tuple(self.byte_ids[b] for b in own)))
+                forward[start + 1] = max(forward[start + 1], before + score)
+            for end in range(start + 1, n + 1):
+                found = find(unit[start:end])
+                if found is None:
+                    break
+                if found:
+                    score = found[0]
+                    arcs[end].append((start, score, found[1]))
+                    if before + score > forward[end]:
+                        forward[end] = before + score
+        return arcs, forward
 
     def unit_segmentations(self, unit: str) -> list[Segmentation]:
         """The best segmentations of one word, best first; ties in a fixed order.
@@ -91,10 +107,7 @@ class PieceLattice:
         which has exactly the estimated score. So no more hypotheses need to
         stay open than segmentations are still wanted.
         """
-        arcs = self._arcs(unit)
-        forward = [0.0]
-        for own in arcs[1:]:
-            forward.append(max([forward[start] + score for start, score, _ in own]))
+        arcs, forward = self._lattice(unit)
         open_ = [(-forward[-1], (), len(unit), 0.0)]
         out: list[Segmentation] = []
         while open_:
@@ -114,14 +127,15 @@ class PieceLattice:
         if len(self._known) > _REMEMBERED:
             self._known.clear()
         marked = SPACE + text.replace(SPACE, _OWN_MARK).replace(" ", SPACE)
-        known, units = self._known, _UNIT.findall(marked)
+        known, units = self._known, self.unit.findall(marked)
         for unit in units:
             if unit not in known:
-                known[unit] = self.unit_segmentations(unit)
-        found = [known[u] for u in units]
-        losses = np.array([f[0].score - f[1].score if len(f) > 1 else math.inf for f in found])
+                best = self.unit_segmentations(unit)
+                loss = best[0].score - best[1].score if len(best) > 1 else math.inf
+                known[unit] = best[0].ids, best[0].score, loss, best
+        ids, scores, losses, found = zip(*[known[u] for u in units])
         # Only the words with the smallest losses can differ in the best few.
-        near = np.argsort(losses, kind="stable")[: self.best - 1].tolist()
+        near = heapq.nsmallest(self.best - 1, range(len(units)), key=losses.__getitem__)
         choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
         for at in near:
             choices = heapq.nsmallest(
@@ -133,10 +147,9 @@ class PieceLattice:
                 ],
                 key=lambda c: c[0],
             )
-        top = sum(f[0].score for f in found)
-        ids, out = [f[0].ids for f in found], []
+        top, out = sum(scores), []
         for loss, chosen in choices:
-            own = list(ids) if chosen else ids
+            own = list(ids)
             for at, k in chosen.items():
                 own[at] = found[at][k].ids
             out.append(Segmentation(top - loss, b"".join(own)))
