@@ -87,7 +87,7 @@ class WindowPacker:
         self._waiting: dict[int, list[Piece]] = defaultdict(list)
         self._counts: dict[int, int] = {}
         self._lengths: list[int] = []  # negative, so that the longest comes first
-        self._pieces = 0
+        self._pieces = self._tokens = 0
 
     def _put(self, piece: Piece) -> None:
         n = piece.length
@@ -96,12 +96,14 @@ class WindowPacker:
         self._counts[n] = self._counts.get(n, 0) + 1
         self._waiting[n].append(piece)
         self._pieces += 1
+        self._tokens += n
 
     def _take(self, n: int) -> Piece:
         self._counts[n] -= 1
         if not self._counts[n]:
             self._lengths.pop(bisect.bisect_left(self._lengths, -n))
         self._pieces -= 1
+        self._tokens -= n
         return self._waiting[n].pop()
 
     def _window(self) -> list[Piece]:
@@ -128,7 +130,7 @@ class WindowPacker:
         if piece.length:
             self._put(piece)
         if self._pieces > self.pool:
-            while self._pieces > self.pool // 2:
+            while self._pieces > self.pool // 2 and self._tokens >= self.capacity:
                 yield self._window()
 
     def finish(self, cut_last: bool = True) -> Iterator[list[Piece]]:
