@@ -40,7 +40,7 @@ ROWS_PER_CLASS = 6000
 TOXIC_WEIGHT = 2.0
 
 _WORD = re.compile(r"\w+")
-_WORDS_REMEMBERED = 1_000_000
+_WORDS_REMEMBERED = 500_000
 
 
 class _Words:
@@ -51,6 +51,12 @@ class _Words:
 
     def hashes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word hashes of all texts in a row, and the number of words of each."""
+        parts = [self._hashed(texts[at : at + 250]) for at in range(0, len(texts), 250)]
+        if not parts:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return tuple(np.concatenate(column) for column in zip(*parts))
+
+    def _hashed(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         known = self.known
         if len(known) > _WORDS_REMEMBERED:
             known.clear()
