@@ -111,7 +111,7 @@ def write_training_shards(
         return pd.Series(training_slots(index.to_numpy(), total, key))
 
     ordered = (
-        sequences.join(starts, "partition")
+        sequences.join(F.broadcast(starts), "partition")  # one small row per partition
         .select(slot(F.col("start") + F.col("place")).alias("slot"), "tokens", "ids")
         .withColumn("shard", F.floor(F.col("slot") / shard_sequences))
         .repartitionByRange(max(1, -(-total // shard_sequences)), "shard")
