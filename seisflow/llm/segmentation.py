@@ -36,7 +36,7 @@ _LETTERS_OR_NOT = re.compile(rf"{SPACE}*(?:{_LETTER}+|(?:(?!{_LETTER})[^{SPACE}]
 _MIXED = re.compile(rf"{_LETTER}(?!{_LETTER}).|(?!{_LETTER})[^{SPACE}]{_LETTER}", re.S)
 #: Stands for a space mark that is part of the text itself.
 _OWN_MARK = "\ue000"
-_REMEMBERED = 1_000_000
+_REMEMBERED = 700_000
 
 
 class Segmentation(NamedTuple):
@@ -73,8 +73,8 @@ class PieceLattice:
         # Where no piece joins letters with other characters, neither does a unit:
         # smaller units recur more often.
         self.unit = _WORD if any(map(_MIXED.search, self.pieces)) else _LETTERS_OR_NOT
-        # By unit: the best ids and score, what the second best loses, and all of them.
-        self._known: dict[str, tuple[bytes, float, float, list[Segmentation]]] = {}
+        # By unit: the best ids and score, and what the second best loses.
+        self._known: dict[str, tuple[bytes, float, float]] = {}
 
     def _lattice(self, unit: str) -> tuple[list[list[tuple[int, float, tuple[int, ...]]]], list[float]]:
         """By end position: start, score and ids of the pieces that end there, and
@@ -100,8 +100,8 @@ class PieceLattice:
                         forward[end] = before + score
         return arcs, forward
 
-    def unit_segmentations(self, unit: str) -> list[Segmentation]:
-        """The best segmentations of one word, best first; ties in a fixed order.
+    def unit_segmentations(self, unit: str, wanted: int) -> list[Segmentation]:
+        """The best ``wanted`` segmentations of one word, best first; ties in a fixed order.
 
         Every open hypothesis stands for segmentations of its own, the best of
         which has exactly the estimated score. So no more hypotheses need to
@@ -119,7 +119,7 @@ class PieceLattice:
                 total = behind + score
                 open_.append((-(total + forward[start]), own + ids, start, total))
             open_.sort()
-            del open_[self.best - len(out) :]
+            del open_[wanted - len(out) :]
         return out
 
     def encode(self, text: str) -> list[Segmentation]:
@@ -130,12 +130,13 @@ class PieceLattice:
         known, units = self._known, self.unit.findall(marked)
         for unit in units:
             if unit not in known:
-                best = self.unit_segmentations(unit)
+                best = self.unit_segmentations(unit, 2)
                 loss = best[0].score - best[1].score if len(best) > 1 else math.inf
-                known[unit] = best[0].ids, best[0].score, loss, best
-        ids, scores, losses, found = zip(*[known[u] for u in units])
+                known[unit] = best[0].ids, best[0].score, loss
+        ids, scores, losses = zip(*[known[u] for u in units])
         # Only the words with the smallest losses can differ in the best few.
         near = heapq.nsmallest(self.best - 1, range(len(units)), key=losses.__getitem__)
+        found = {at: self.unit_segmentations(units[at], self.best) for at in near}
         choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
         for at in near:
             choices = heapq.nsmallest(

@@ -136,7 +136,7 @@ def test_segmentations_are_the_best_ones_and_restore_the_text(tokenizers_dir):
         ]
 
     for unit in ("▁the", "▁nation", "aa", "▁"):
-        found = [s.score for s in lattice.unit_segmentations(unit)]
+        found = [s.score for s in lattice.unit_segmentations(unit, 4)]
         assert found == pytest.approx(sorted(every(unit), reverse=True)[:4])
     text = "▁the▁nation"
     whole = sorted(every(text), reverse=True)[:4]
