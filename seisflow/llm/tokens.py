@@ -21,7 +21,7 @@ import regex
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Characters that str.split takes for white space and the tokenizer does not.
 _CONTROL = re.compile("[\x1c-\x1f]")
-_REMEMBERED = 800_000
+_REMEMBERED = 500_000
 
 
 class WordEncoder:
