@@ -142,7 +142,7 @@ def daily_ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all feed windows, then bring both summaries up to date."""
     wh, report = _ingested(spark, data_dir, "daily_ingest_and_refresh")
     wh.refresh_daily(report.touched_days)
-    wh.refresh_magnitude(report.touched_days)
+    wh.refresh_magnitude()
     return wh.daily.read()
 
 
@@ -157,7 +157,8 @@ def high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged fact rows after the high-water mark of the history's daily summary."""
     mark = high_water_mark(daily_summary(tables.history(spark, data_dir)))
     wh, _ = _ingested(spark, data_dir, "high_water_filter", summary_first=False)
-    return after_high_water(wh.read_facts(), mark).select(*FACT_COLUMNS)
+    recent = wh.read_facts().where(F.col("event_date") >= F.lit(mark.date()))
+    return after_high_water(recent, mark).select(*FACT_COLUMNS)
 
 
 def high_water_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

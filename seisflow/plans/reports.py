@@ -9,6 +9,7 @@ dashboard datasets built from the summaries.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,13 @@ from seisflow.functions.geo import mercator_x, mercator_y, point_wkt
 from seisflow.functions.timefmt import event_time, iso_offset_text, utc_day
 from seisflow.operators import clean, dashboard, feed_reports, fetch_log, history_reports
 from seisflow.operators.summaries import daily_summary, magnitude_summary
-from seisflow.session import configure
+from seisflow.session import configure, new_run_dir
 from seisflow.sources import tables
 from seisflow.sources.documents import parse_feed_documents as parse_documents_df
 from seisflow.sources.documents import unparseable_documents
+from seisflow.sources.store import MagnitudeSummaryTable, join_path
+
+log = logging.getLogger(__name__)
 
 # -- stored fact table ----------------------------------------------------
 
@@ -111,9 +115,12 @@ def country_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def magnitude_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events of magnitude 3 or more per country, continent and size class."""
+    """Overwrite the stored magnitude summary: events of magnitude 3 or more
+    per country, continent and size class."""
     configure(spark)
-    return magnitude_summary(tables.history(spark, data_dir))
+    table = MagnitudeSummaryTable(spark, join_path(new_run_dir(spark, "magnitude_summary"), "table"))
+    table.write(magnitude_summary(tables.history(spark, data_dir)))
+    return table.read()
 
 
 def continent_magnitude_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +157,13 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows that cleaning removes, each with its reason."""
+    """Write the feed rows that cleaning removes to a quarantine table, each
+    with its reason."""
     configure(spark)
-    return clean.rejected_features(tables.features(spark, data_dir))
+    rows = clean.rejected_features(tables.features(spark, data_dir))
+    path = join_path(new_run_dir(spark, "rejected_features"), "quarantine")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +271,14 @@ def stale_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per feature of each raw feed document that parses."""
-    configure(spark)
+    """One row per feature of each raw feed document that parses; the others
+    are stored and their number is logged."""
+    configure(spark)
+    failed = unparseable_documents(tables.documents(spark, data_dir))
+    path = join_path(new_run_dir(spark, "parse_feed_documents"), "failed_documents")
+    failed.write.parquet(path)
+    if count := spark.read.schema(failed.schema).parquet(path).count():
+        log.warning("%d document(s) do not parse; see %s", count, path)
     return parse_documents_df(tables.documents(spark, data_dir))
 
 

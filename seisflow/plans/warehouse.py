@@ -38,14 +38,12 @@ from seisflow.operators.clean import classify_features, validate_landings, with_
 from seisflow.operators.geocode import UNKNOWN_COUNTRY, BoundaryIndex, assign_country
 from seisflow.operators.merge import rows_to_insert
 from seisflow.operators.summaries import (
-    CLASS_COUNT_COLUMNS,
     DAILY_KEY,
     after_high_water,
     check_unique_daily_keys,
     daily_rollup,
     daily_summary,
     high_water_mark,
-    magnitude_from_rollup,
     magnitude_summary,
     reconcile_days,
 )
@@ -55,6 +53,7 @@ from seisflow.sources.store import (
     DailySummaryTable,
     FactStore,
     MagnitudeSummaryTable,
+    drop_table,
     join_path,
 )
 
@@ -163,6 +162,7 @@ class Warehouse:
             r["d"] for r in source.select(utc_date(F.col("time")).alias("d")).distinct().collect()
         )
         if not report.touched_days:
+            drop_table(self.spark, join_path(self.staging_root, tag))
             return report
         if self.facts.exists():
             target = self.facts.read_days(report.touched_days)
@@ -175,6 +175,7 @@ class Warehouse:
             "depth", "magnitude", "time", "alert", "significance", "country", "continent",
         )
         self.facts.append(added)
+        drop_table(self.spark, join_path(self.staging_root, tag))
         return report
 
     # -- refresh ----------------------------------------------------------
@@ -199,8 +200,6 @@ class Warehouse:
         if self.daily_is_empty():
             self.refresh_daily(None)
             return
-        # Rows this refresh writes get no class counts: they miss the events
-        # the mark skips, so the magnitude summary must not be derived from them.
         target = self.daily.read_rollup().select(*DAILY_SUMMARY_COLUMNS)
         mark = high_water_mark(target)
         recent = self.facts.read().where(F.col("event_date") >= F.lit(mark.date()))
@@ -227,21 +226,11 @@ class Warehouse:
             self.refresh_daily(days)
         self.refresh_magnitude()
 
-    def refresh_magnitude(self, touched_days: list[dt.date] | None = None) -> None:
-        """Rewrite the magnitude summary.
-
-        After a touched-days refresh of the daily summary (``touched_days``
-        given), it is summed from the daily table's per-class counts, which
-        the same scan produced, so the fact table is not read again. Without
-        them (``touched_days`` None, or rows written by a high-water-mark
-        refresh) it is rebuilt from the fact table (three columns read).
-        """
-        if touched_days is not None and not self.daily_is_empty():
-            rollup = self.daily.read_rollup()
-            complete = rollup.where(F.col(CLASS_COUNT_COLUMNS[0]).isNull()).limit(1).count() == 0
-            if complete:
-                self.magnitude.write(magnitude_from_rollup(rollup))
-                return
+    def refresh_magnitude(self) -> None:
+        """Rebuild the magnitude summary from the fact table (three columns read).
+
+        The daily summary's class counts are no substitute: a high-water-mark
+        refresh leaves days in it that lack late events."""
         self.magnitude.write(magnitude_summary(self.facts.read()))
 
     # -- re-geocoding -----------------------------------------------------
@@ -268,7 +257,8 @@ class Warehouse:
     def regeocode(self, index: BoundaryIndex) -> DataFrame:
         """Assign every stored event its country again with ``index``, rewrite
         the day partitions where an assignment changed, and return every
-        stored row with its old and new values and ``changed``.
+        stored row with its old and new values and ``changed``. Summaries that
+        exist are brought in line for those days.
 
         Only the days with a change are written: their rows are materialized
         (keeping the old values) and then replace those day partitions; the
@@ -286,6 +276,9 @@ class Warehouse:
         ).partitionBy("event_date").parquet(changed_path)
         redone = self.spark.read.schema(flagged.schema).parquet(changed_path)
         self.facts.replace_days(redone.select(*FACT_COLUMNS))
+        if not self.daily_is_empty():
+            self.refresh_daily(days)
+            self.refresh_magnitude()
         untouched = self._regeocoded(self.facts.read().where(~F.col("event_date").isin(days)), index)
         return redone.select(*out).unionByName(untouched.select(*out))
 

@@ -79,42 +79,21 @@ def document_features(parsed: DataFrame) -> DataFrame:
         F.col("f.properties.time").alias("time"),
         F.col("f.properties.alert").alias("alert"),
         F.col("f.properties.sig").alias("sig"),
+        F.col("f.geometry").alias("geometry"),
+        F.col("f.properties").alias("properties"),
     )
 
 
 def parse_feed_documents(docs: DataFrame) -> DataFrame:
-    return document_features(parse_documents(docs))
+    return document_features(parse_documents(docs)).drop("geometry", "properties")
 
 
 def as_feed_features(rows: DataFrame) -> DataFrame:
     """Parsed document features in the flattened feed layout, so the same
     cleaning, validation and merge apply. ``doc_id`` is kept: each document
     is a landing of its own."""
-    null_str = F.lit(None).cast("string")
     return rows.select(
-        "feature_id",
-        "window_start",
-        "window_end",
-        "fetched_at",
-        F.when(
-            F.col("coordinates").isNotNull(),
-            F.struct(F.lit("Point").alias("type"), F.col("coordinates").alias("coordinates")),
-        ).alias("geometry"),
-        F.struct(
-            F.col("mag").alias("mag"),
-            null_str.alias("magType"),
-            null_str.alias("place"),
-            F.col("time").alias("time"),
-            F.lit(None).cast("long").alias("updated"),
-            F.col("alert").alias("alert"),
-            null_str.alias("status"),
-            F.lit(None).cast("int").alias("tsunami"),
-            F.col("sig").alias("sig"),
-            null_str.alias("net"),
-            null_str.alias("code"),
-            null_str.alias("type"),
-        ).alias("properties"),
-        "doc_id",
+        "feature_id", "window_start", "window_end", "fetched_at", "geometry", "properties", "doc_id"
     )
 
 

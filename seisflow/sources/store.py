@@ -75,9 +75,14 @@ def _child_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def layout_facts(facts: DataFrame) -> DataFrame:
     """Fact rows with ``event_date``, range-partitioned by day and id and
-    sorted within each task by day, id, continent and country."""
+    sorted within each task by day, id, continent and country.
+
+    The last range column is a hash of the row, so an id with a large share of
+    all rows is spread over several tasks."""
     dated = facts.select(*schemas.FACT_COLUMNS).transform(with_event_date)
-    return dated.repartitionByRange("event_date", "earthquake_id").sortWithinPartitions(
+    return dated.repartitionByRange(
+        "event_date", "earthquake_id", F.xxhash64(*schemas.FACT_COLUMNS)
+    ).sortWithinPartitions(
         "event_date", *CLUSTER_COLUMNS
     )
 
@@ -176,7 +181,7 @@ class MagnitudeSummaryTable:
         self.path = path
 
     def write(self, summary: DataFrame) -> None:
-        summary.select(*schemas.MAGNITUDE_SUMMARY_COLUMNS).coalesce(1).write.mode(
+        summary.select(*schemas.MAGNITUDE_SUMMARY_COLUMNS).repartition(1).write.mode(
             "overwrite"
         ).parquet(self.path)
 
@@ -194,5 +199,12 @@ def write_once(spark: SparkSession, rows: DataFrame, path: str) -> bool:
     return not existed
 
 
+def drop_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that the running job wrote."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def join_path(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)

@@ -14,6 +14,8 @@ so a restart from the checkpoint gives the same tables.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,10 +60,15 @@ def read_landed_documents(spark: SparkSession, folder: str, files_per_batch: int
     )
 
 
+def _run_tag(checkpoint: str, batch_id: int) -> str:
+    """Tag of a micro-batch: the same when it is replayed, another for every stream."""
+    return f"stream-{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+
+
 def _refresh(warehouse: Warehouse, touched_days, summaries: bool) -> None:
     if summaries:
         warehouse.refresh_daily(touched_days)
-        warehouse.refresh_magnitude(touched_days)
+        warehouse.refresh_magnitude()
 
 
 def ingest_features_stream(
@@ -76,7 +83,7 @@ def ingest_features_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.drop("fetch_date")
-        report = warehouse.ingest(rows, index, FEATURE_LANDING, run_tag=f"batch-{batch_id}")
+        report = warehouse.ingest(rows, index, FEATURE_LANDING, run_tag=_run_tag(checkpoint, batch_id))
         _refresh(warehouse, report.touched_days, summaries)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -101,11 +108,11 @@ def ingest_documents_stream(
         docs = batch.drop("fetch_date")
         land_documents(docs, landing)
         parsed = parse_documents(docs)
-        failed_documents(parsed).withColumn("batch_id", F.lit(batch_id)).write.mode(
+        failed_documents(parsed).withColumn("batch_id", F.lit(_run_tag(checkpoint, batch_id))).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(failures)
         features = as_feed_features(document_features(parsed))
-        report = warehouse.ingest(features, index, DOCUMENT_LANDING, run_tag=f"batch-{batch_id}")
+        report = warehouse.ingest(features, index, DOCUMENT_LANDING, run_tag=_run_tag(checkpoint, batch_id))
         _refresh(warehouse, report.touched_days, summaries)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

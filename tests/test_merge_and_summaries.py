@@ -203,7 +203,7 @@ def test_high_water_rows_do_not_feed_the_magnitude_summary(spark, tmp_path):
     wh.refresh_daily(None)
     wh.facts.append(facts_df(spark, load2))
     wh.refresh_daily_high_water()
-    wh.refresh_magnitude([dt.date(2024, 1, 3)])
+    wh.refresh_magnitude()
     got = {(r.magnitude_category): r.earthquake_count for r in wh.magnitude.read().collect()}
     # Built from the fact table: the late and midnight events are counted.
     assert got == {"Minor": 1, "Light": 2, "Strong": 1, "Great": 1}
@@ -275,3 +275,23 @@ def test_distribution_shares_sum_to_one(spark, data_root, scale):
     assert len(set(totals.values())) == 1
     assert all(s == pytest.approx(1.0) for s in shares.values())
     assert sum(1 for r in rows if r.dimension == "continent" and r.label is None) <= 1
+
+
+def test_regeocoding_brings_both_summaries_in_line(spark, tmp_path):
+    from seisflow.operators.summaries import daily_summary, magnitude_summary
+
+    load1, _ = _fixture_loads()
+    wh = Warehouse(spark, str(tmp_path / "regeocoded"))
+    wh.seed_facts(facts_df(spark, load1))
+    wh.refresh_summaries()
+    ring = [(-180.0, -85.0), (180.0, -85.0), (180.0, 85.0), (-180.0, 85.0), (-180.0, -85.0)]
+    everywhere = spark.createDataFrame(
+        [(1, "Newland", "Everywhere", "NEW", [ring])],
+        "shape_id long, country string, continent string, iso_code string,"
+        " rings array<array<struct<lon:double,lat:double>>>",
+    )
+    assert wh.regeocode(build_index(everywhere)).where("changed").count() > 0
+    facts = wh.read_facts()
+    assert {r.country for r in wh.daily.read().collect()} == {"Newland"}
+    assert sorted(wh.daily.read().collect()) == sorted(daily_summary(facts).collect())
+    assert sorted(wh.magnitude.read().collect()) == sorted(magnitude_summary(facts).collect())
