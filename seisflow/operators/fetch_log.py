@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seisflow.functions.timefmt import iso_zulu_text, landing_name, utc_date
 
 FEED_FORMAT = "geojson"
 HTTP_OK = 200
+# Requests for one window before it counts as failed.
+MAX_REQUESTS = 3
 
 
 def feed_request_params(runs: DataFrame) -> DataFrame:
@@ -88,3 +90,56 @@ def backfill_missing_windows(
         start.alias("window_start"),
         F.to_timestamp(F.date_add("day", 1)).alias("window_end"),
     )
+
+
+def uncovered_feed_days(responses: DataFrame, runs: DataFrame, before: dt.date) -> DataFrame:
+    """Daily windows the feed holds before a day, without those that a
+    successful request covered whole."""
+    day = utc_date(F.col("window_start"))
+    whole_day = (F.col("window_start") == F.to_timestamp(day)) & (
+        F.col("window_end") == F.to_timestamp(F.date_add(day, 1))
+    )
+    days = responses.where(whole_day & (day < F.lit(before))).select(
+        day.alias("day"), "window_start", "window_end"
+    ).distinct()
+    return days.join(covered_days(runs), "day", "left_anti")
+
+
+def fetch_windows(windows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Request each window until the feed answers with success, three times at
+    most, and keep the body exactly as it came.
+
+    ``responses`` holds what the feed answers, one row per request, in the
+    order of ``answered_at``. Bodies are fetched for successful requests only,
+    so they take no part in the ordering."""
+    bounds = ["window_start", "window_end"]
+    order = Window.partitionBy(*bounds).orderBy("answered_at", "response_id")
+    tried = (
+        responses.select(*bounds, "answered_at", "response_id", "http_status")
+        .withColumn("request", F.row_number().over(order))
+        .where(F.col("request") <= MAX_REQUESTS)
+    )
+    answer = F.struct("request", "http_status", "response_id")
+    outcomes = tried.groupBy(*bounds).agg(
+        F.coalesce(F.min(F.when(F.col("http_status") == HTTP_OK, answer)), F.max(answer)).alias("last")
+    )
+    ended = windows.select(*bounds).distinct().join(outcomes, bounds, "left").select(
+        *bounds,
+        F.coalesce(F.col("last.request"), F.lit(0)).cast("int").alias("requests"),
+        F.col("last.http_status").alias("http_status"),
+        F.coalesce(F.col("last.http_status") == HTTP_OK, F.lit(False)).alias("succeeded"),
+        F.col("last.response_id").alias("last_id"),
+    )
+    bodies = responses.where(F.col("http_status") == HTTP_OK).select("response_id", "answered_at", "body")
+    found = ended.join(bodies, F.col("succeeded") & (F.col("last_id") == F.col("response_id")), "left")
+    return found.select(
+        *bounds,
+        "requests",
+        "http_status",
+        "succeeded",
+        F.col("answered_at").alias("fetched_at"),
+        F.when(F.col("succeeded"), landing_name(F.col("window_start"), F.col("window_end"))).alias("landing_name"),
+        F.octet_length("body").cast("long").alias("payload_bytes"),
+        F.col("body").alias("payload"),
+        "response_id",
+    )

@@ -179,6 +179,7 @@ class BoundaryIndex:
     cell_m: float
     broadcast: bool
     estimated_bytes: int
+    spread: int = 32
 
     def nearest(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """``points`` with ``country``, ``continent`` and ``distance`` of the
@@ -191,8 +192,9 @@ class BoundaryIndex:
             "_cx", F.floor(F.col("_px") / size)
         ).withColumn("_cy", F.floor(F.col("_py") / size))
         index = self.cells.withColumnRenamed("cx", "_icx").withColumnRenamed("cy", "_icy")
-        if self.broadcast:
-            index = F.broadcast(index)
+        # Dealt anew, so that the join shuffles both sides by cell: adaptive
+        # execution splits a hot cell only then.
+        index = F.broadcast(index) if self.broadcast else index.repartition(self.spread)
         joined = keyed.join(
             index, (F.col("_cx") == F.col("_icx")) & (F.col("_cy") == F.col("_icy")), "left"
         )

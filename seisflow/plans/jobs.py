@@ -26,19 +26,12 @@ from seisflow.operators.summaries import (
     upsert_daily,
 )
 from seisflow.plans.reports import utc_output
-from seisflow.plans.warehouse import DOCUMENT_LANDING, Warehouse
+from seisflow.plans.warehouse import Warehouse
 from seisflow.schemas import DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
-from seisflow.session import configure, new_run_dir, spread_over_cores
+from seisflow.session import configure, new_run_dir, shared_root, spread_over_cores
 from seisflow.sources import tables
-from seisflow.sources.documents import (
-    LANDING,
-    as_feed_features,
-    document_features,
-    failed_documents,
-    land_documents,
-    parse_documents,
-)
-from seisflow.sources.store import join_path, write_once
+from seisflow.sources.documents import LANDING, land_documents
+from seisflow.sources.store import FactStore, input_version, join_path, stored_once
 
 GEOCODED_COLUMNS = [
     "earthquake_id",
@@ -56,11 +49,21 @@ GEOCODED_COLUMNS = [
 ]
 
 
+def _stored_history(spark: SparkSession, data_dir: str) -> str:
+    """The stored events in the fact table's layout. They are laid out once
+    for each version of the input; later jobs read the same table."""
+    version = input_version(spark, tables.table_path(data_dir, "quake_history"))
+    return stored_once(
+        spark,
+        join_path(shared_root(spark), "seisflow", "stored", f"facts-{version}"),
+        lambda path: FactStore(spark, path).write_all(tables.history(spark, data_dir)),
+    )
+
+
 def _warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    """A warehouse of its own that continues the stored history."""
     configure(spark)
-    wh = Warehouse(spark, new_run_dir(spark, job))
-    wh.seed_facts(tables.history(spark, data_dir))
-    return wh
+    return Warehouse(spark, new_run_dir(spark, job), base=_stored_history(spark, data_dir))
 
 
 def _index(spark: SparkSession, data_dir: str) -> BoundaryIndex:
@@ -107,7 +110,9 @@ def nearest_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def regeocode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-assign country and continent of every stored event with the current
     boundaries, flag what changed, and rewrite the stored days that changed."""
-    wh = _warehouse(spark, data_dir, "regeocode_history")
+    configure(spark)
+    wh = Warehouse(spark, new_run_dir(spark, "regeocode_history"))
+    wh.seed_facts(tables.history(spark, data_dir))
     return wh.regeocode(_index(spark, data_dir))
 
 
@@ -131,10 +136,7 @@ def ingest_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     document is a landing of its own and one that fails to parse is reported
     and merges nothing."""
     wh = _warehouse(spark, data_dir, "ingest_raw_documents")
-    parsed = parse_documents(tables.documents(spark, data_dir))
-    failed_documents(parsed).write.mode("overwrite").parquet(join_path(wh.root, "failed_documents"))
-    features = as_feed_features(document_features(parsed))
-    wh.ingest(features, _index(spark, data_dir), landing=DOCUMENT_LANDING)
+    wh.ingest_documents(tables.documents(spark, data_dir), _index(spark, data_dir))
     return wh.read_facts()
 
 
@@ -191,6 +193,9 @@ def merge_upsert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     target = daily_summary(tables.history(spark, data_dir))
     delta = daily_summary(geocoded_clean_rows(spark, data_dir))
+    path = join_path(new_run_dir(spark, "merge_upsert_daily"), "delta")
+    delta.write.parquet(path)
+    delta = spark.read.schema(delta.schema).parquet(path)
     return upsert_daily(target, delta).select(*DAILY_SUMMARY_COLUMNS)
 
 
@@ -223,13 +228,16 @@ def scan_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the boundary set once as a dimension table; a second run writes
-    nothing."""
+    """Store the boundary set once as a dimension table. While the input is
+    unchanged, later runs read the stored table and write nothing."""
     configure(spark)
-    path = join_path(new_run_dir(spark, "load_boundaries"), "boundaries")
     rows = tables.boundaries(spark, data_dir).select("shape_id", "country", "continent", "rings")
-    write_once(spark, rows, path)
-    write_once(spark, rows, path)
+    version = input_version(spark, tables.table_path(data_dir, "country_shapes"))
+    path = stored_once(
+        spark,
+        join_path(shared_root(spark), "seisflow", "stored", f"boundaries-{version}"),
+        lambda new: rows.write.parquet(new),
+    )
     return spark.read.schema(rows.schema).parquet(path)
 
 

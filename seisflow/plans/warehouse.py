@@ -49,6 +49,12 @@ from seisflow.operators.summaries import (
 )
 from seisflow.schemas import CLEAN_COLUMNS, DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
 from seisflow.session import spread_over_cores
+from seisflow.sources.documents import (
+    as_feed_features,
+    document_features,
+    failed_documents,
+    parse_documents,
+)
 from seisflow.sources.store import (
     DailySummaryTable,
     FactStore,
@@ -85,16 +91,19 @@ class IngestReport:
 
 
 class Warehouse:
-    """The tables of one warehouse folder."""
+    """The tables of one warehouse folder. ``base`` names a stored fact table
+    that this one continues without copying it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root
-        self.facts = FactStore(spark, join_path(root, "facts"))
+        self.facts = FactStore(spark, join_path(root, "facts"), base)
         self.daily = DailySummaryTable(spark, join_path(root, "daily_summary"))
         self.magnitude = MagnitudeSummaryTable(spark, join_path(root, "magnitude_summary"))
         self.quarantine_path = join_path(root, "quarantine")
         self.landings_path = join_path(root, "landing_reports")
+        self.failed_documents_path = join_path(root, "failed_documents")
+        self.landing_path = join_path(root, "raw_landing")
         self.staging_root = join_path(root, "staging")
 
     # -- ingest -----------------------------------------------------------
@@ -178,6 +187,17 @@ class Warehouse:
         drop_table(self.spark, join_path(self.staging_root, tag))
         return report
 
+    def ingest_documents(self, docs: DataFrame, index: BoundaryIndex, run_tag: str | None = None) -> IngestReport:
+        """Parse raw feed documents, report the ones that do not parse, and
+        merge the features of the rest; each document is a landing of its own."""
+        tag = run_tag or uuid.uuid4().hex[:12]
+        parsed = parse_documents(docs)
+        failed = failed_documents(parsed).withColumn("run_tag", F.lit(tag))
+        failed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "run_tag"
+        ).parquet(self.failed_documents_path)
+        return self.ingest(as_feed_features(document_features(parsed)), index, DOCUMENT_LANDING, tag)
+
     # -- refresh ----------------------------------------------------------
 
     def daily_is_empty(self) -> bool:
@@ -260,27 +280,21 @@ class Warehouse:
         stored row with its old and new values and ``changed``. Summaries that
         exist are brought in line for those days.
 
-        Only the days with a change are written: their rows are materialized
-        (keeping the old values) and then replace those day partitions; the
-        other days are left untouched and their rows are re-derived on read."""
-        out = [*FACT_COLUMNS, "old_country", "old_continent", "changed"]
+        The assignment runs once: its rows are stored, and the changed days
+        and the result are both read from there."""
+        path = join_path(self.root, "regeocoded", uuid.uuid4().hex[:12])
         flagged = self._regeocoded(self.facts.read(), index)
+        flagged.write.parquet(path)
+        redone = self.spark.read.schema(flagged.schema).parquet(path)
         days = sorted(
-            r["event_date"] for r in flagged.where("changed").select("event_date").distinct().collect()
+            r["event_date"] for r in redone.where("changed").select("event_date").distinct().collect()
         )
-        if not days:
-            return flagged.select(*out)
-        changed_path = join_path(self.root, "regeocoded", uuid.uuid4().hex[:12])
-        flagged.where(F.col("event_date").isin(days)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).partitionBy("event_date").parquet(changed_path)
-        redone = self.spark.read.schema(flagged.schema).parquet(changed_path)
-        self.facts.replace_days(redone.select(*FACT_COLUMNS))
-        if not self.daily_is_empty():
-            self.refresh_daily(days)
-            self.refresh_magnitude()
-        untouched = self._regeocoded(self.facts.read().where(~F.col("event_date").isin(days)), index)
-        return redone.select(*out).unionByName(untouched.select(*out))
+        if days:
+            self.facts.replace_days(redone.where(F.col("event_date").isin(days)).select(*FACT_COLUMNS))
+            if not self.daily_is_empty():
+                self.refresh_daily(days)
+                self.refresh_magnitude()
+        return redone.select(*FACT_COLUMNS, "old_country", "old_continent", "changed")
 
     def seed_facts(self, facts: DataFrame) -> None:
         """Load an existing fact table export as this warehouse's fact table."""

@@ -72,6 +72,28 @@ FETCH_RUNS = T.StructType(
     ]
 )
 
+# What the feed answered when a window was requested.
+FEED_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("answered_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+# Releases of country boundaries as zipped shapefiles.
+BOUNDARY_ARCHIVES = T.StructType(
+    [
+        T.StructField("archive_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("released_on", T.DateType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 VERTEX = T.StructType(
     [T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())]
 )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from seisflow import schemas
 from seisflow.functions.timefmt import landing_name
+from seisflow.sources.store import table_exists
 
 # The raw landing table: one row per landed window.
 LANDING = T.StructType(
@@ -23,6 +24,7 @@ LANDING = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
         T.StructField("doc_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
         T.StructField("payload_bytes", T.LongType()),
         T.StructField("payload", T.StringType()),
         T.StructField("landing_name", T.StringType()),
@@ -114,14 +116,24 @@ def landing_rows(docs: DataFrame) -> DataFrame:
         "window_start",
         "window_end",
         "doc_id",
+        "fetched_at",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         "payload",
     )
 
 
 def land_documents(docs: DataFrame, path: str) -> None:
-    """Write each window's payload under its landing name, replacing only
-    the landings present in ``docs``."""
-    landing_rows(docs).repartition("landing_name").write.mode("overwrite").option(
+    """Write each window's payload under its landing name. A landing already
+    there is replaced unless it was fetched later; others are left alone."""
+    rows = landing_rows(docs)
+    spark = docs.sparkSession
+    if table_exists(spark, path):
+        landed = spark.read.schema(LANDING).parquet(path).select(
+            "landing_name", F.struct("fetched_at", "doc_id").alias("landed")
+        )
+        rows = rows.join(landed, "landing_name", "left").where(
+            F.col("landed").isNull() | (F.struct("fetched_at", "doc_id") >= F.col("landed"))
+        ).drop("landed")
+    rows.repartition("landing_name").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("landing_name").parquet(path)

@@ -1,8 +1,9 @@
 """Boundary archives: zipped ESRI shapefiles decoded into the boundary table.
 
-``spark.read.format("binaryFile")`` loads each archive as one row; a
-``mapInArrow`` task opens it and yields one boundary row per polygon record,
-with the country and continent taken from the attribute table. Only what the
+Each archive is one row of a table, or one file that ``binaryFile`` loads. A
+``mapInArrow`` task opens it and yields one row per shapefile record, with the
+country and continent taken from the attribute table. An archive that cannot
+be decoded yields one row that says why and stops no other. Only what the
 boundary table needs is decoded: polygon (and null) shape records from the
 ``.shp`` file and text attributes from the ``.dbf`` file, as laid out in the
 ESRI Shapefile Technical Description (1998) and the dBase III file format.
@@ -16,17 +17,22 @@ from __future__ import annotations
 import io
 import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seisflow import schemas
+from seisflow.session import spread_over_cores
 
 NULL_SHAPE = 0
 POLYGON = 5
 
 # Attribute names read from the .dbf file.
+ID_FIELD = "SHAPE_ID"
 NAME_FIELD = "NAME"
 CONTINENT_FIELD = "CONTINENT"
 ISO_FIELD = "ISO_A3"
@@ -89,46 +95,74 @@ def read_attributes(dbf: bytes, encoding: str = "utf-8") -> list[dict[str, str |
 
 
 def decode_archive(content: bytes) -> Iterator[dict]:
-    """Boundary rows of one zipped shapefile."""
+    """One row per shapefile record of a zipped shapefile; ``rings`` is None
+    for a record without a shape. Raises when the archive is not whole."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        names = archive.namelist()
-        shp = next(n for n in names if n.lower().endswith(".shp"))
-        dbf = next(n for n in names if n.lower().endswith(".dbf"))
-        cpg = next((n for n in names if n.lower().endswith(".cpg")), None)
-        encoding = archive.read(cpg).decode("ascii").strip() if cpg else "utf-8"
-        polygons = read_polygons(archive.read(shp))
-        attributes = read_attributes(archive.read(dbf), encoding)
-    for number, (rings, attrs) in enumerate(zip(polygons, attributes), start=1):
-        if rings is None:
-            continue
+        files = {n.lower().rsplit(".", 1)[-1]: n for n in archive.namelist()}
+        if "shp" not in files or "dbf" not in files:
+            raise ValueError("no .shp and .dbf file in the archive")
+        encoding = archive.read(files["cpg"]).decode("ascii").strip() if "cpg" in files else "utf-8"
+        polygons = read_polygons(archive.read(files["shp"]))
+        attributes = read_attributes(archive.read(files["dbf"]), encoding)
+    if len(polygons) != len(attributes):
+        raise ValueError(f"{len(polygons)} shapes but {len(attributes)} attribute records")
+    for number, (rings, attrs) in enumerate(zip(polygons, attributes)):
+        shape_id = attrs.get(ID_FIELD)
         yield {
-            "shape_id": number,
+            "record_index": number,
+            "shape_id": int(float(shape_id)) if shape_id else None,
             "country": attrs.get(NAME_FIELD),
             "continent": attrs.get(CONTINENT_FIELD),
             "iso_code": attrs.get(ISO_FIELD),
-            "rings": [[{"lon": x, "lat": y} for x, y in ring] for ring in rings],
+            "rings": rings and [[{"lon": x, "lat": y} for x, y in ring] for ring in rings],
         }
 
 
+DECODED = T.StructType(
+    [
+        T.StructField("archive_id", T.LongType()),
+        T.StructField("record_index", T.IntegerType()),
+        *schemas.BOUNDARIES.fields,
+        T.StructField("error", T.StringType()),
+    ]
+)
 _ARROW_SCHEMA = pa.schema(
     [
+        ("archive_id", pa.int64()),
+        ("record_index", pa.int32()),
         ("shape_id", pa.int64()),
         ("country", pa.string()),
         ("continent", pa.string()),
         ("iso_code", pa.string()),
         ("rings", pa.list_(pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64())])))),
+        ("error", pa.string()),
     ]
 )
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [r for content in batch.column("content").to_pylist() for r in decode_archive(content)]
-        yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
+        for archive_id, content in zip(batch.column("archive_id"), batch.column("content")):
+            key = {"archive_id": archive_id.as_py()}
+            try:
+                rows = [key | row for row in decode_archive(content.as_py() or b"")]
+            except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, LookupError, struct.error) as broken:
+                rows = [key | {"error": f"{type(broken).__name__}: {broken}"}]
+            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
+
+
+def decode_archives(archives: DataFrame) -> DataFrame:
+    """Rows of every archive (``archive_id``, ``content``), one per shapefile
+    record; an archive that cannot be decoded gives one row with ``error``."""
+    return spread_over_cores(archives.select("archive_id", "content")).mapInArrow(_decode_batches, DECODED)
 
 
 def read_boundary_archives(spark: SparkSession, path: str) -> DataFrame:
     """Boundary rows of every ``*.zip`` archive under ``path``, decoded on
-    the executors."""
+    the executors. Records without a ``SHAPE_ID`` are numbered from 1."""
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    return archives.select("content").mapInArrow(_decode_batches, schemas.BOUNDARIES)
+    decoded = decode_archives(archives.select(F.xxhash64("path").alias("archive_id"), "content"))
+    return decoded.where("error is null and rings is not null").select(
+        F.coalesce("shape_id", F.col("record_index") + 1).cast("long").alias("shape_id"),
+        "country", "continent", "iso_code", "rings",
+    )

@@ -18,7 +18,11 @@ very busy day is split over several tasks and files instead of landing in one.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
+import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +60,7 @@ def with_event_date(facts: DataFrame) -> DataFrame:
     return facts.withColumn("event_date", utc_date(F.col("time")))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -88,17 +92,25 @@ def layout_facts(facts: DataFrame) -> DataFrame:
 
 
 class FactStore:
-    """The append-only fact table at ``path``."""
+    """The append-only fact table at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``base``, the table starts with the rows stored there: they are read
+    together with the rows at ``path`` and never copied or changed."""
+
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         self.spark = spark
         self.path = path
+        self.base = base
+
+    def _parts(self) -> list[str]:
+        return [p for p in (self.base, self.path) if p and table_exists(self.spark, p)]
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return bool(self._parts())
 
     def write_all(self, facts: DataFrame) -> None:
         """Replace the whole table with ``facts`` (initial load)."""
+        self.base = None
         layout_facts(facts).write.mode("overwrite").option(
             "partitionOverwriteMode", "static"
         ).partitionBy("event_date").parquet(self.path)
@@ -110,12 +122,19 @@ class FactStore:
     def replace_days(self, rows: DataFrame) -> None:
         """Rewrite the day partitions present in ``rows`` with ``rows``; other
         days are left as they are."""
+        if self.base:
+            raise ValueError("stored days cannot be replaced in a table that shares its first rows")
         layout_facts(rows).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("event_date").parquet(self.path)
 
+    def _union(self, parts: list[DataFrame]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], FACT_WITH_DATE)
+        return reduce(DataFrame.unionByName, parts)
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(FACT_WITH_DATE).parquet(self.path)
+        return self._union([self.spark.read.schema(FACT_WITH_DATE).parquet(p) for p in self._parts()])
 
     def read_days(self, days: list[dt.date]) -> DataFrame:
         """Rows of the given days only.
@@ -124,11 +143,13 @@ class FactStore:
         not grow with the number of days stored; the partition filter is kept
         as well."""
         wanted = {f"event_date={d.isoformat()}" for d in days}
-        present = [p for p in _child_dirs(self.spark, self.path) if p.rsplit("/", 1)[-1] in wanted]
-        if not present:
-            return self.spark.createDataFrame([], FACT_WITH_DATE)
-        rows = self.spark.read.schema(FACT_WITH_DATE).option("basePath", self.path).parquet(*present)
-        return rows.where(F.col("event_date").isin(days))
+        found = []
+        for part in self._parts():
+            present = [p for p in _child_dirs(self.spark, part) if p.rsplit("/", 1)[-1] in wanted]
+            if present:
+                reader = self.spark.read.schema(FACT_WITH_DATE).option("basePath", part)
+                found.append(reader.parquet(*present).where(F.col("event_date").isin(days)))
+        return self._union(found)
 
 
 class DailySummaryTable:
@@ -139,7 +160,7 @@ class DailySummaryTable:
         self.path = path
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return table_exists(self.spark, self.path)
 
     def read_rollup(self) -> DataFrame:
         """Stored rows with their per-class counts (null where unknown)."""
@@ -189,14 +210,30 @@ class MagnitudeSummaryTable:
         return self.spark.read.schema(MAGNITUDE_SUMMARY).parquet(self.path)
 
 
-def write_once(spark: SparkSession, rows: DataFrame, path: str) -> bool:
-    """Write ``rows`` to ``path`` unless a table is already there.
+def input_version(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the files under ``path`` do."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    stamps = []
+    while files.hasNext():
+        f = files.next()
+        stamps.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(stamps)).encode()).hexdigest()[:16]
+
+
+def stored_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The path of the table in ``folder``; ``write(path)`` makes it if needed.
+
+    Each attempt writes to a path of its own and only complete ones count, so
+    a stopped run leaves nothing that is read later, and of two runs at the
+    same time both end with the same table."""
+
+    def complete() -> list[str]:
+        return sorted(p for p in _child_dirs(spark, folder) if table_exists(spark, join_path(p, "_SUCCESS")))
 
-    Returns True when this call wrote the table. ``mode("ignore")`` makes the
-    check and the skip part of the write itself."""
-    existed = _exists(spark, path)
-    rows.write.mode("ignore").parquet(path)
-    return not existed
+    if not complete():
+        write(join_path(folder, uuid.uuid4().hex[:12]))
+    return complete()[0]
 
 
 def drop_table(spark: SparkSession, path: str) -> None:

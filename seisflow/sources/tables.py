@@ -14,6 +14,8 @@ _SCHEMAS = {
     "fetch_runs": schemas.FETCH_RUNS,
     "country_shapes": schemas.BOUNDARIES,
     "quake_history": schemas.FACT,
+    "feed_responses": schemas.FEED_RESPONSES,
+    "country_boundary_archives": schemas.BOUNDARY_ARCHIVES,
 }
 
 
@@ -44,3 +46,11 @@ def boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quake_history")
+
+
+def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_responses")
+
+
+def boundary_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "country_boundary_archives")

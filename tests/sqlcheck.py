@@ -10,7 +10,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["quake_features", "feed_documents", "fetch_runs", "country_shapes", "quake_history"]
+TABLES = [
+    "quake_features", "feed_documents", "fetch_runs", "country_shapes", "quake_history", "feed_responses",
+]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -148,3 +148,28 @@ def test_index_is_reused_while_boundaries_are_unchanged(spark, data_root):
     first = shared_index(tables.boundaries(spark, data_dir))
     assert shared_index(tables.boundaries(spark, data_dir)) is first
     assert shared_index(tables.boundaries(spark, data_dir), cap_m=100_000.0) is not first
+
+
+def test_hot_cell_is_split_when_the_index_is_not_broadcast(spark):
+    """Two thirds of the points lie in one cell; several tasks share them."""
+    index = build_index(spark.createDataFrame(SHAPES, BOUNDARY_SCHEMA), max_broadcast_bytes=0)
+    points = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, id % 170, 2.0) + 0.0D as lon", "2.0D as lat", "repeat(uuid(), 4) as note"
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = index.nearest(points)
+        rows = joined.collect()
+        assert len(rows) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -1,10 +1,15 @@
 """Raw documents, landings, the boundary dimension and request planning."""
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 from seisflow.operators.fetch_log import feed_request_params, fetch_window_outcomes
+from seisflow.plans import jobs
+from seisflow.session import shared_root
+from seisflow.sources import tables
 from seisflow.sources.documents import failed_documents, land_documents, parse_documents, parse_feed_documents
-from seisflow.sources.store import write_once
+from seisflow.sources.store import stored_once
 from tests.helpers import ts
 
 DOC_SCHEMA = "doc_id long, window_start timestamp, window_end timestamp, fetched_at timestamp, payload string"
@@ -55,11 +60,36 @@ def test_landing_keeps_latest_fetch_and_rerun_replaces(spark, tmp_path):
     assert got["earthquake_20250102-20250103.json"][0] == 3
 
 
-def test_write_once(spark, tmp_path):
-    path = str(tmp_path / "dim")
-    assert write_once(spark, spark.createDataFrame([(1, "a")], "id long, v string"), path)
-    assert not write_once(spark, spark.createDataFrame([(2, "b")], "id long, v string"), path)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a")]
+def test_older_document_leaves_the_landing(spark, tmp_path):
+    path = str(tmp_path / "landing")
+    land_documents(_docs(spark, [(2, *W, ts(2025, 1, 2, 5), GOOD)]), path)
+    land_documents(_docs(spark, [(1, *W, ts(2025, 1, 2, 1), EMPTY)]), path)
+    assert [(r.doc_id, r.payload) for r in spark.read.parquet(path).collect()] == [(2, GOOD)]
+
+
+def test_stored_once(spark, tmp_path):
+    folder = str(tmp_path / "dim")
+    # Left over from a run that was stopped: no _SUCCESS file.
+    (tmp_path / "dim" / "0").mkdir(parents=True)
+    first = stored_once(spark, folder, lambda p: spark.createDataFrame([(1, "a")], "id long, v string").write.parquet(p))
+    again = stored_once(spark, folder, lambda p: spark.createDataFrame([(2, "b")], "id long, v string").write.parquet(p))
+    assert first == again
+    assert [tuple(r) for r in spark.read.parquet(again).collect()] == [(1, "a")]
+
+
+def test_second_job_writes_no_stored_input(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    stored = os.path.join(urlparse(shared_root(spark)).path, "seisflow", "stored")
+
+    def files():
+        return sorted(os.path.join(d, f) for d, _, names in os.walk(stored) for f in names)
+
+    jobs.load_boundaries(spark, data_dir)
+    jobs.scan_fact_days(spark, data_dir)
+    before = files()
+    assert jobs.load_boundaries(spark, data_dir).count() == tables.boundaries(spark, data_dir).count()
+    assert jobs.scan_fact_days(spark, data_dir).count() > 0
+    assert before and files() == before
 
 
 def test_request_parameters_and_outcomes(spark):
