@@ -4,9 +4,10 @@ A word and its pieces form a lattice. A forward pass finds the best score of
 every prefix; these scores are exact estimates of what a partial segmentation
 still costs, so a search from the end of the word that follows them (A*) finds
 the best, second best and further segmentations without detours. Pieces never
-cross a space, so words are segmented on their own and remembered, and the
-best segmentations of a text are put together from the few words with the
-cheapest alternatives.
+cross a space, so words are segmented on their own. The best segmentations of a
+text differ only in the few words with the cheapest alternatives: these are
+searched, and all others take the best way back along their forward scores,
+which is remembered.
 
 Byte-pair vocabularies store merge ranks, not probabilities. A piece's score
 is therefore the logarithm of a Zipf distribution over the ranks.
@@ -16,9 +17,12 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import math
 import re
+from array import array
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +40,7 @@ _LETTERS_OR_NOT = re.compile(rf"{SPACE}*(?:{_LETTER}+|(?:(?!{_LETTER})[^{SPACE}]
 _MIXED = re.compile(rf"{_LETTER}(?!{_LETTER}).|(?!{_LETTER})[^{SPACE}]{_LETTER}", re.S)
 #: Stands for a space mark that is part of the text itself.
 _OWN_MARK = "\ue000"
-_REMEMBERED = 700_000
+_REMEMBERED = 300_000
 
 
 class Segmentation(NamedTuple):
@@ -67,38 +71,66 @@ class PieceLattice:
                 texts.append(piece.replace(SPACE, " ").encode())
         self.texts = np.array(texts, object)
         self.byte_score = -2 * math.log(2 + len(texts))
-        # Every beginning of a piece, so that a search can stop early.
-        self._beginnings: dict[str, tuple] = {p[:n]: () for p in self.pieces for n in range(1, len(p))}
-        self._beginnings |= self.pieces
+        self._longest = max(map(len, self.pieces))
+        # The pieces as a tree: by character the score of the piece that ends
+        # there, if one does, and the same for the characters that may follow.
+        self._tree: dict[str, list] = {}
+        for piece, (score, _) in self.pieces.items():
+            self._add_to_tree(piece, score)
         # Where no piece joins letters with other characters, neither does a unit:
         # smaller units recur more often.
         self.unit = _WORD if any(map(_MIXED.search, self.pieces)) else _LETTERS_OR_NOT
         # By unit: the best ids and score, and what the second best loses.
         self._known: dict[str, tuple[bytes, float, float]] = {}
-
-    def _lattice(self, unit: str) -> tuple[list[list[tuple[int, float, tuple[int, ...]]]], list[float]]:
-        """By end position: start, score and ids of the pieces that end there, and
-        the best score of the text before it."""
-        find, n = self._beginnings.get, len(unit)
-        arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
-        forward = [0.0] + [-math.inf] * n
-        for start in range(n):
-            before = forward[start]
-            if unit[start] not in self.pieces:
-                own = (SPACE if unit[start] == _OWN_MARK else unit[start]).encode("utf-8", "replace")
+        self._characters: set[str] = set()
+
+    def _add_to_tree(self, piece: str, score: float) -> None:
+        following = self._tree
+        for character in piece:
+            node = following.setdefault(character, [None, {}])
+            following = node[1]
+        node[0] = score
+
+    def _learn_characters(self, text: str) -> None:
+        """Spell characters that are no pieces in bytes, as pieces of their own."""
+        for character in set(text) - self._characters:
+            self._characters.add(character)
+            if character not in self.pieces:
+                own = (SPACE if character == _OWN_MARK else character).encode("utf-8", "replace")
                 score = self.byte_score * len(own)
-                arcs[start + 1].append((start, score, tuple(self.byte_ids[b] for b in own)))
-                forward[start + 1] = max(forward[start + 1], before + score)
-            for end in range(start + 1, n + 1):
-                found = find(unit[start:end])
-                if found is None:
+                self.pieces[character] = score, tuple(self.byte_ids[b] for b in own)
+                self._add_to_tree(character, score)
+
+    def _forward(self, unit: str) -> tuple[list[float], list[float], list[int]]:
+        """Best and second best score of every prefix, and where the last piece
+        of its best segmentation starts."""
+        n, longest = len(unit), self._longest
+        first, second, back = [0.0] + [-math.inf] * n, [-math.inf] * (n + 1), [0] * (n + 1)
+        for start in range(n):
+            before, following = first[start], self._tree
+            for end, character in enumerate(unit[start : start + longest], start + 1):
+                if character not in following:
                     break
-                if found:
-                    score = found[0]
-                    arcs[end].append((start, score, found[1]))
-                    if before + score > forward[end]:
-                        forward[end] = before + score
-        return arcs, forward
+                score, following = following[character]
+                if score is not None:
+                    total, best = before + score, first[end]
+                    if total > best:
+                        other = second[start] + score
+                        second[end] = best if best > other else other
+                        first[end], back[end] = total, start
+                    elif total > second[end]:
+                        second[end] = total
+        return first, second, back
+
+    def _learn_unit(self, unit: str) -> None:
+        """Follow the forward scores back along the best segmentation."""
+        first, second, back = self._forward(unit)
+        at, parts = len(unit), []
+        while at:
+            parts.append(self.pieces[unit[back[at] : at]][1])
+            at = back[at]
+        ids = array("I", itertools.chain.from_iterable(reversed(parts)))
+        self._known[unit] = ids.tobytes(), first[-1], first[-1] - second[-1]
 
     def unit_segmentations(self, unit: str, wanted: int) -> list[Segmentation]:
         """The best ``wanted`` segmentations of one word, best first; ties in a fixed order.
@@ -107,18 +139,25 @@ class PieceLattice:
         which has exactly the estimated score. So no more hypotheses need to
         stay open than segmentations are still wanted.
         """
-        arcs, forward = self._lattice(unit)
-        open_ = [(-forward[-1], (), len(unit), 0.0)]
+        self._learn_characters(unit)
+        forward, _, _ = self._forward(unit)
+        # Estimate, position, score of what lies behind it, and its ids as nested pairs.
+        open_: list[tuple[float, int, float, tuple]] = [(forward[-1], len(unit), 0.0, ())]
         out: list[Segmentation] = []
         while open_:
-            _, ids, at, behind = open_.pop(0)
+            _, at, behind, chain = open_.pop(0)
             if not at:
-                out.append(Segmentation(behind, np.array(ids, "<u4").tobytes()))
+                ids = array("I")
+                while chain:
+                    own, chain = chain
+                    ids.extend(own)
+                out.append(Segmentation(behind, ids.tobytes()))
                 continue
-            for start, score, own in arcs[at]:
-                total = behind + score
-                open_.append((-(total + forward[start]), own + ids, start, total))
-            open_.sort()
+            for start in range(max(0, at - self._longest), at):
+                if piece := self.pieces.get(unit[start:at]):
+                    total = behind + piece[0]
+                    open_.append((total + forward[start], start, total, (piece[1], chain)))
+            open_.sort(key=itemgetter(0), reverse=True)
             del open_[wanted - len(out) :]
         return out
 
@@ -128,31 +167,35 @@ class PieceLattice:
             self._known.clear()
         marked = SPACE + text.replace(SPACE, _OWN_MARK).replace(" ", SPACE)
         known, units = self._known, self.unit.findall(marked)
-        for unit in units:
-            if unit not in known:
-                best = self.unit_segmentations(unit, 2)
-                loss = best[0].score - best[1].score if len(best) > 1 else math.inf
-                known[unit] = best[0].ids, best[0].score, loss
-        ids, scores, losses = zip(*[known[u] for u in units])
+        try:
+            found = [known[u] for u in units]
+        except KeyError:
+            self._learn_characters(marked)
+            for unit in set(units).difference(known):
+                self._learn_unit(unit)
+            found = [known[u] for u in units]
+        ids, scores, losses = zip(*found)
         # Only the words with the smallest losses can differ in the best few.
-        near = heapq.nsmallest(self.best - 1, range(len(units)), key=losses.__getitem__)
-        found = {at: self.unit_segmentations(units[at], self.best) for at in near}
+        limit = heapq.nsmallest(self.best - 1, losses)[-1] if self.best > 1 else -math.inf
+        near = [at for at, loss in enumerate(losses) if loss <= limit]
+        near = sorted(near, key=losses.__getitem__)[: self.best - 1]
+        options = {at: self.unit_segmentations(units[at], self.best) for at in near}
         choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
         for at in near:
             choices = heapq.nsmallest(
                 self.best,
                 [
-                    (loss + found[at][0].score - option.score, {**chosen, at: k} if k else chosen)
+                    (loss + options[at][0].score - option.score, {**chosen, at: k})
                     for loss, chosen in choices
-                    for k, option in enumerate(found[at])
+                    for k, option in enumerate(options[at])
                 ],
-                key=lambda c: c[0],
+                key=itemgetter(0),
             )
         top, out = sum(scores), []
         for loss, chosen in choices:
             own = list(ids)
             for at, k in chosen.items():
-                own[at] = found[at][k].ids
+                own[at] = options[at][k].ids
             out.append(Segmentation(top - loss, b"".join(own)))
         return out
 
