@@ -114,7 +114,8 @@ def write_training_shards(
         sequences.join(F.broadcast(starts), "partition")  # one small row per partition
         .select(slot(F.col("start") + F.col("place")).alias("slot"), "tokens", "ids")
         .withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-        .repartitionByRange(max(1, -(-total // shard_sequences)), "shard")
+        # One partition for each range of slots; the ranges are known, so none are sampled.
+        .repartitionById(max(1, -(-total // shard_sequences)), F.col("shard").cast("int"))
         .sortWithinPartitions("slot")
     )
     stride = 2 * sequence_tokens
