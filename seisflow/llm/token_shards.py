@@ -32,6 +32,7 @@ from seisflow.llm.packing import END_ID, SEQUENCE_TOKENS, first_sequence_id, in_
 #: Sequences in a shard: 64 MiB of 16-bit ids at 2048 tokens each.
 SHARD_SEQUENCES = 16_384
 _ROUNDS = 6
+_CODEC = "zstd"
 
 
 def training_slots(index: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -62,7 +63,10 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _sequences(documents: DataFrame, tokenizer: str, sequence_tokens: int, end_id: int) -> DataFrame:
-    """Packed sequences as ``partition, place, tokens, ids`` with 16-bit ids."""
+    """Packed sequences as ``partition, place, tokens, ids`` with 16-bit ids.
+
+    The ids are compressed here, once, as they are both stored and shuffled.
+    """
     schema = pa.schema(
         [("partition", pa.int64()), ("place", pa.int64()), ("tokens", pa.int32()), ("ids", pa.binary())]
     )
@@ -74,7 +78,8 @@ def _sequences(documents: DataFrame, tokenizer: str, sequence_tokens: int, end_i
             ids = np.frombuffer(b"".join([p.ids for p in window]), "<u4")
             if len(ids) and ids.max() > 0xFFFF:
                 raise ValueError("the vocabulary does not fit 16-bit ids")
-            yield (partition, place, len(ids), ids.astype("<u2").tobytes()), 2 * len(ids)
+            packed = pa.compress(ids.astype("<u2").tobytes(), _CODEC, asbytes=True)
+            yield (partition, place, len(ids), packed), len(packed)
 
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         lambda batches: in_batches(rows(batches), schema),
@@ -139,7 +144,8 @@ def write_training_shards(
                     name = f"shard-{shard:06d}.bin"
                     temporary = f"{root}/.{name}.{uuid.uuid4().hex}"
                     out = target.open_output_stream(temporary)
-                record = ids + filling * (sequence_tokens - tokens)
+                record = pa.decompress(ids, 2 * tokens, _CODEC, asbytes=True)
+                record += filling * (sequence_tokens - tokens)
                 out.write(record)
                 rows.append((number, name, number % shard_sequences * stride, tokens, zlib.crc32(record)))
             if rows:
