@@ -7,10 +7,12 @@ and keeps them in text order. Two texts share such a sketch only if they have
 those shingles in common and in the same order, so moved passages count
 against them, as in edit distance.
 
-Texts that share a sketch are candidates. Within a group that shares one, each
-text is compared with a leader of the group and not with every other text, so
-the number of comparisons grows with the rows, not with their square; a text
-meets other leaders through its other sketches. Candidates are verified on
+Texts that share a sketch are candidates. Within a group that shares one, the
+texts are compared with a leader of the group. Groups that this leaves in
+several classes get further leaders, best linked texts first, until all texts
+that have not led are in one class. So a group of copies takes about as many
+comparisons as it has texts, and only texts that stay unlike are compared with
+each other one by one. Candidates are verified on
 their whole shingle sequences by an alignment confined to the band that the
 required similarity allows. Exact copies are set aside before and rejoin
 their class at the end.
@@ -41,6 +43,9 @@ TAKEN = 6
 #: that only the texts of candidates are moved; beyond it the texts are joined.
 BROADCAST_IDS = 1 << 23
 
+#: Leaders of a group grow by this factor from one round to the next.
+MORE_LEADERS = 4
+
 _WORD = re.compile(r"\w+")
 _WORDS_REMEMBERED = 1_000_000
 _ODD = np.random.default_rng(7).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -168,6 +173,35 @@ def _sketched(documents: DataFrame) -> DataFrame:
     )
 
 
+def _unsettled(waiting: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the groups whose texts are in more than one class, with their
+    class and the number of members: ``sketch, first_id, component, n``."""
+    rows = waiting.join(classes.toDF("first_id", "component"), "first_id", "left").select(
+        "sketch", "first_id", F.coalesce("component", "first_id").alias("component")
+    )
+    groups = rows.groupBy("sketch").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
+    )
+    return rows.join(groups.where("low != high").select("sketch", "n"), "sketch")
+
+
+def _next_leaders(waiting: DataFrame, links: DataFrame, per_group: int) -> DataFrame:
+    """Up to ``per_group`` members of every group, those with most links first:
+    ``sketch, leader, leader_component``."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("first_id"))
+    degrees = ends.groupBy("first_id").agg(F.count("*").alias("degree"))
+    part = F.when(F.col("n") <= per_group, F.col("first_id")).otherwise(
+        F.pmod(F.xxhash64("first_id"), F.lit(per_group))
+    )
+    rank = F.struct(-F.coalesce("degree", F.lit(0)), "first_id", "component")
+    return (
+        waiting.join(degrees, "first_id", "left")
+        .groupBy("sketch", part.alias("part"))
+        .agg(F.min(rank).alias("best"))
+        .select("sketch", F.col("best.first_id").alias("leader"), F.col("best.component").alias("leader_component"))
+    )
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with its class of near-duplicates.
 
@@ -190,14 +224,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         shared.groupBy("sketch")
         .agg(F.min(rank)["first_id"].alias("leader"), F.count("*").alias("n"))
         .where("n > 1")
-        .drop("n")
-    )
-    pairs = (
-        shared.join(leaders, "sketch")
-        .where("first_id != leader")
-        .select(F.least("first_id", "leader").alias("a"), F.greatest("first_id", "leader").alias("b"))
-        .distinct()
     )
+    members = shared.join(leaders, "sketch").where("first_id != leader")
+    pairs = members.select(
+        F.least("first_id", "leader").alias("a"), F.greatest("first_id", "leader").alias("b")
+    ).distinct()
     pairs = stored(pairs, "candidate-pairs")
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
     if involved.count() <= BROADCAST_IDS:
@@ -212,13 +243,41 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
             dtype=bool,
         )
 
-    links = (
-        pairs.join(texts.toDF("a", "items_a"), "a")
-        .join(texts.toDF("b", "items_b"), "b")
-        .where(similar("items_a", "items_b"))
-        .select("a", "b")
-    )
-    classes = connected_components(links).toDF("first_id", "component")
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(
+            pairs.join(texts.toDF("a", "items_a"), "a")
+            .join(texts.toDF("b", "items_b"), "b")
+            .where(similar("items_a", "items_b"))
+            .select("a", "b"),
+            "similar-pairs",
+        )
+
+    links = linked(pairs)
+    classes = connected_components(links)
+    # Texts of groups with three or more that have not led their group.
+    waiting, tested, per_group = members.where("n > 2").select("sketch", "first_id"), pairs, 1
+    while True:
+        waiting = stored(_unsettled(waiting, classes), "unsettled-groups")
+        if waiting.isEmpty():
+            break
+        leaders = stored(_next_leaders(waiting, links, per_group), "leaders")
+        pairs = (
+            waiting.join(leaders, "sketch")
+            .where("component != leader_component")
+            .select(F.least("first_id", "leader").alias("a"), F.greatest("first_id", "leader").alias("b"))
+            .distinct()
+            .join(tested, ["a", "b"], "left_anti")
+        )
+        pairs = stored(pairs, "candidate-pairs")
+        tested = tested.union(pairs)
+        found = linked(pairs)
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = connected_components(classes.toDF("a", "b").union(found))
+        led = leaders.select("sketch", F.col("leader").alias("first_id"))
+        waiting = waiting.select("sketch", "first_id").join(led, ["sketch", "first_id"], "left_anti")
+        per_group *= MORE_LEADERS
+    classes = classes.toDF("first_id", "component")
     classes = copies.select("digest", "first_id").join(classes, "first_id", "left")
     found = rows.select("doc_id", "digest").join(classes, "digest")
     found = found.select("doc_id", F.coalesce("component", "first_id").alias("class_id")).distinct()

@@ -78,6 +78,21 @@ def test_near_duplicates(spark, odd, empty):
     assert rows(near_dedup.near_duplicates(empty)) == []
 
 
+def test_copies_that_are_only_like_their_original_join_its_class(spark):
+    rng = random.Random(21)
+    texts = []
+    for family in range(3):
+        original = prose(300, family).split()
+        texts.append((family * 1000 + 500, " ".join(original)))
+        for copy in range(100):
+            words = list(original)
+            for k in rng.sample(range(5, 295, 10), 6):  # each change costs five shingles
+                words[k] = f"changed{copy}x{k}"
+            texts.append((family * 1000 + copy, " ".join(words)))
+    found = rows(near_dedup.near_duplicates(documents(spark, texts)))
+    assert {r[:2] for r in found} == {(i, i // 1000 * 1000) for i, _ in texts}
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
