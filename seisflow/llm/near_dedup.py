@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,10 @@ SIMILARITY = 0.8
 #: the 28 with probability 0.9998.
 SKETCHES = 28
 TAKEN = 6
+#: Texts with up to this many shingles get further sketches, of this many
+#: shingles each, by which all similar ones among them meet.
+SHORT = 16
+SHORT_TAKEN = 3
 #: Ids of candidates are sent to all executors up to this number (64 MiB), so
 #: that only the texts of candidates are moved; beyond it the texts are joined.
 BROADCAST_IDS = 1 << 23
@@ -101,6 +107,21 @@ def order_sketches(items: np.ndarray, sketches: int = SKETCHES, taken: int = TAK
     return out
 
 
+def short_sketches(items: np.ndarray) -> np.ndarray:
+    """Sketches by which short texts of different lengths meet; none for long ones.
+
+    Similar texts have all but a few of their shingles in common, so the three
+    common ones with the smallest hashes are near the front of both texts'
+    shingles in order of hash. Every three from that front make a sketch.
+    """
+    if len(items) > SHORT:
+        return np.zeros(0, np.uint64)
+    front = len(items) - ceil(SIMILARITY * len(items) - 1e-9) + SHORT_TAKEN
+    ordered = np.sort(_occurrence_labelled(items))[:front]
+    chosen = np.array(list(combinations(ordered, min(SHORT_TAKEN, len(ordered)))), np.uint64)
+    return _mixed((_mixed(chosen) * _ODD[: chosen.shape[1]]).sum(axis=1, dtype=np.uint64))
+
+
 def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     """Items in common, each as often as both have it."""
     values, at = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -160,7 +181,7 @@ def _sketched(documents: DataFrame) -> DataFrame:
                         (
                             doc_id,
                             xxhash.xxh3_128_digest(hashes.tobytes()),
-                            order_sketches(items).view(np.int64),
+                            np.concatenate([order_sketches(items), short_sketches(items)]).view(np.int64),
                             (items >> np.uint64(32)).astype("<u4").tobytes(),
                         )
                     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from seisflow.llm.line_dedup import patience_matches, repeated_lines
-from seisflow.llm.near_dedup import aligned, order_sketches, shingles
+from seisflow.llm.near_dedup import aligned, order_sketches, shingles, short_sketches
 from seisflow.llm.packing import Piece, WindowPacker, closest_fill
 from seisflow.llm.quality import fit_tables
 from seisflow.llm.segmentation import PieceLattice
@@ -107,6 +107,19 @@ def test_sketches_follow_order_and_repeats():
     assert (order_sketches(items) == order_sketches(shingles(swapped))).mean() < 0.3
 
 
+def test_similar_short_texts_of_different_lengths_share_a_sketch():
+    words = np.random.default_rng(1).integers(1, 1 << 60, (200, 20), dtype=np.uint64)
+    similar = 0
+    for own in words:
+        for n, m in itertools.combinations(range(5, 21), 2):
+            a, b = shingles(own[:n]), shingles(own[:m])
+            if aligned(a, b):
+                similar += 1
+                assert set(short_sketches(a)) & set(short_sketches(b))
+    assert similar > 2000
+    assert not len(short_sketches(shingles(np.arange(1, 40, dtype=np.uint64))))
+
+
 def test_patience_diff_aligns_moved_and_repeated_lines():
     assert patience_matches([1, 2, 3, 4], [9, 2, 3, 8]) == [(1, 1), (2, 2)]
     assert patience_matches([1, 1, 1], [1, 1]) == [(0, 0), (1, 1)]

@@ -93,6 +93,13 @@ def test_copies_that_are_only_like_their_original_join_its_class(spark):
     assert {r[:2] for r in found} == {(i, i // 1000 * 1000) for i, _ in texts}
 
 
+def test_short_texts_that_differ_by_a_word_at_an_end(spark):
+    words = prose(60, 5).split()
+    texts = [(1, " ".join(words[:8])), (2, " ".join(words[:9])), (3, " ".join(words[20:29])), (4, " ".join(words[19:29]))]
+    found = rows(near_dedup.near_duplicates(documents(spark, [*texts, (5, words[40]), (6, " ".join(words[40:42]))])))
+    assert {r[:2] for r in found} == {(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6)}
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
