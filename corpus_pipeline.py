@@ -9,8 +9,9 @@ most. All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.llm import exact_dedup, near_dedup, packing, quality, toxicity
@@ -31,24 +32,35 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.where(quality.quality_score(model, docs) >= THRESHOLD)
 
 
-def _kept(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id ``found`` marks as kept; rows without id stay."""
-    kept = unused_name(docs.columns, "kept_id")
-    ids = found.where("kept and doc_id is not null").select(F.col("doc_id").alias(kept)).distinct()
-    known = docs.join(ids, F.col("doc_id") == F.col(kept), "left_semi")
-    return known.unionByName(docs.where("doc_id is null"))
+def _one_of_each(
+    docs: DataFrame, groups: Callable[[DataFrame], DataFrame], group: str, *rank: Column
+) -> DataFrame:
+    """The first row by ``rank`` of every group that ``groups`` finds.
+
+    Ids can be missing or repeated, so rows are told apart by a key of their
+    own. It is stored with them, as a second reading could number them anew.
+    """
+    key = unused_name(docs.columns, "row_key")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    found = groups(keyed.select(F.col(key).alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("row"), F.col(group).alias("group"))
+    ranked = keyed.select(F.col(key).alias("row"), F.struct(*rank, F.col(key).alias("row")).alias("rank"))
+    first = found.join(ranked, "row").groupBy("group").agg(F.min("rank")["row"].alias(key))
+    return keyed.join(first.select(key), key, "left_semi").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One row of each group of equal texts: the longest, then the smallest id."""
     configure(spark)
-    return _kept(docs, exact_dedup.exact_duplicates(docs))
+    chars = F.length(F.coalesce("text", F.lit("")))
+    rank = -chars, F.col("doc_id").isNull(), F.col("doc_id")
+    return _one_of_each(docs, exact_dedup.exact_duplicates, "text_sha256", *rank)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
+    """One row of each class of near-duplicates: one without id, else the smallest id."""
     configure(spark)
-    return _kept(docs, near_dedup.near_duplicates(docs))
+    return _one_of_each(docs, near_dedup.near_duplicates, "class_id", F.col("doc_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
