@@ -68,9 +68,16 @@ def _named(attributes: str) -> tuple[str, str]:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """Blocks of a page outside menus, notices, adverts and other unwanted parts."""
-    blocks: list[Block] = []
-    open_tags: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, unwanted
+    """Blocks of a page outside menus, notices, adverts and other unwanted parts.
+
+    A page wrapper can have a name like ``has-sidebar``. So a name does not
+    reject the container that holds the page's first article or main element
+    or, on pages without one, most of the running text.
+    """
+    blocks: list[tuple[Block, tuple[int, ...]]] = []
+    # Tag, path, whether a tag makes it unwanted, and the containers around with unwanted names.
+    open_tags: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+    suspects, wrappers = 0, None
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -79,7 +86,7 @@ def text_blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text and not open_tags[-1][2]:
-                blocks.append(Block(text, tuple(t[1] for t in open_tags), linked))
+                blocks.append((Block(text, tuple(t[1] for t in open_tags), linked), open_tags[-1][3]))
             parts.clear()
         linked = 0
 
@@ -106,16 +113,23 @@ def text_blocks(page: str) -> list[Block]:
                     break
         elif not found[4].endswith("/"):
             name, names = _named(found[4]) if found[4] else ("", "")
-            _, path, unwanted = open_tags[-1]
-            unwanted = (
-                unwanted
-                or tag in _UNWANTED_TAGS
-                or (tag != "body" and bool(names) and bool(_UNWANTED_NAMES.search(names)))
-            )
-            open_tags.append((tag, f"{path}>{tag}.{name}" if name else f"{path}>{tag}", unwanted))
+            _, path, unwanted, named = open_tags[-1]
+            unwanted = unwanted or tag in _UNWANTED_TAGS
+            if tag != "body" and names and _UNWANTED_NAMES.search(names):
+                suspects += 1
+                named = (*named, suspects)
+            if wrappers is None and tag in ("article", "main") and not unwanted:
+                wrappers = set(named)
+            open_tags.append((tag, f"{path}>{tag}.{name}" if name else f"{path}>{tag}", unwanted, named))
     parts.append(page[at:])
     end_block()
-    return blocks
+    if wrappers is None:
+        held: dict[int, int] = defaultdict(int)
+        for b, named in blocks:
+            for k in (0, *named):
+                held[k] += max(len(b.text) - b.linked, 0)
+        wrappers = {k for k, size in held.items() if 2 * size > held[0]}
+    return [b for b, named in blocks if wrappers.issuperset(named)]
 
 
 def container_votes(blocks: list[Block]) -> dict[str, float]:

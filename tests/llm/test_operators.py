@@ -179,6 +179,16 @@ def test_page_text(spark):
     assert rows(html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string"))) == []
 
 
+def test_a_page_wrapper_with_an_unwanted_name_keeps_its_text():
+    def text(page):
+        return [b.text for b in html_text.text_blocks(page)]
+
+    side = "<div class='sidebar'><p>Latest</p></div>"
+    assert text(f"<div class='has-sidebar'><div><p>The whole story.</p></div>{side}</div>") == ["The whole story."]
+    comments = "<div class='comment-list'><article><p>A comment longer than the story.</p></article></div>"
+    assert text(f"<div class='content-sidebar-wrap'><main><p>Story.</p>{comments}</main>{side}</div>") == ["Story."]
+
+
 def test_segmentations(spark, odd, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = segmentation.segment_documents(odd, model)
