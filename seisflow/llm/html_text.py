@@ -41,6 +41,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark"
     " q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Containers that are part of an article and never the whole of it.
+_PARTS = frozenset("ul ol dl blockquote figure details".split())
 _UNWANTED_TAGS = frozenset("nav header footer aside form dialog menu button head".split())
 _UNWANTED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar"
@@ -149,15 +151,35 @@ def container_votes(blocks: list[Block]) -> dict[str, float]:
     return votes
 
 
+def whole_article(paths: tuple[str, ...], path: str) -> str:
+    """The path of the article that ``path``, one of the nested ``paths``, is in.
+
+    Most of an article's text can stand in its sections, lists or table cells,
+    which then win the votes. The outermost article element around them holds
+    the rest; without one, lists and quotes give way to what is around them.
+    """
+    tags = [""] + [own[len(outer) + 1 :].partition(".")[0] for outer, own in zip(paths, paths[1:])]
+    at = paths.index(path)
+    if "article" in tags[: at + 1]:
+        return paths[tags.index("article")]
+    inner = at
+    while tags[inner] in _PARTS:
+        inner -= 1
+    return path if tags[inner] in ("", "html", "body") else paths[inner]
+
+
 def text_at(blocks: list[Block], path: str | None) -> str:
-    """Text of the blocks within ``path``, or within the page's own best
-    container where the path holds none."""
-    chosen = [b.text for b in blocks if path in b.paths]
-    if not chosen and blocks:
+    """Text of the article that ``path`` is in, or that the page's own best
+    container is in where the path holds no text."""
+    within = next((b.paths for b in blocks if path in b.paths), None)
+    if within is None and blocks:
         votes = container_votes(blocks)
-        best = min(votes, key=lambda p: (-votes[p], p))
-        chosen = [b.text for b in blocks if best in b.paths]
-    return "\n".join(chosen)
+        path = min(votes, key=lambda p: (-votes[p], p))
+        within = next(b.paths for b in blocks if path in b.paths)
+    if within is None:
+        return ""
+    path = whole_article(within, path)
+    return "\n".join(b.text for b in blocks if path in b.paths)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

@@ -189,6 +189,18 @@ def test_a_page_wrapper_with_an_unwanted_name_keeps_its_text():
     assert text(f"<div class='content-sidebar-wrap'><main><p>Story.</p>{comments}</main>{side}</div>") == ["Story."]
 
 
+def test_sectioned_articles_are_whole(spark):
+    parts = "".join(f"<section><h2>Part {k}</h2><p>{prose(40, k)}</p></section>" for k in range(4))
+    pages = {
+        1: f"<body><article><h1>Title</h1><p>{prose(30, 9)}</p>{parts}</article><div><p>Teaser</p></div></body>",
+        2: f"<body><div class='post'><p>Title</p><ul><li>{prose(90, 8)}</ul></div><div><p>Teaser</p></div></body>",
+    }
+    table = [(i, f"https://{i}.example/", p) for i, p in pages.items()]
+    found = {r[0]: r[2].split("\n") for r in rows(html_text.extract_text(spark.createDataFrame(table, "page_id long, url string, html string")))}
+    assert found[1][0] == found[2][0] == "Title" and len(found[1]) == 10 and len(found[2]) == 2
+    assert "Teaser" not in found[1] + found[2]
+
+
 def test_segmentations(spark, odd, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = segmentation.segment_documents(odd, model)
