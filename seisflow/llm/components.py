@@ -12,32 +12,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every linked node: ``id, component``.
 
     ``links`` has two long columns ``a`` and ``b``; direction and repeats do
-    not matter. Every pass takes the smallest component among a node's
-    neighbours and then jumps to the component of that component, so the
-    number of passes grows with the logarithm of a chain's length. Each pass
-    is stored; nothing is collected but the number of changes.
+    not matter. A pass links every node's larger neighbours, and then its
+    smaller ones, to the smallest node among them and itself. That keeps what is
+    connected, and shortens a chain to a fraction of its length, so the number
+    of passes grows with the logarithm of the longest chain; in the end every
+    node is linked to the smallest one of its component only. Each pass is
+    stored; nothing is collected but whether it changed anything.
     """
-    both = stored(
-        links.select("a", "b").union(links.select("b", "a")).toDF("id", "other").where("id != other").distinct(),
-        "links",
-    )
-    found = stored(
-        both.groupBy("id").agg(F.min("other").alias("other")).select("id", F.least("id", "other").alias("component")),
-        "components",
-    )
+    edges = stored(_downward(links.select("a", "b")), "links")
     while True:
-        near = (
-            both.join(found.select(F.col("id").alias("other"), "component"), "other")
-            .groupBy("id")
-            .agg(F.min("component").alias("near"))
-        )
-        merged = found.join(near, "id").select(
-            "id", F.col("component").alias("was"), F.least("component", "near").alias("to")
-        )
-        roots = found.select(F.col("id").alias("to"), F.col("component").alias("root"))
-        step = stored(
-            merged.join(roots, "to").select("id", "was", F.least("to", "root").alias("component")), "components"
-        )
-        found = step.select("id", "component")
-        if step.where("component != was").isEmpty():
-            return found
+        # Larger neighbours go to the smallest node around.
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        outward = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        outward = stored(_downward(outward), "links")
+        # A node and its smaller neighbours go to the smallest of them.
+        least = outward.groupBy("a").agg(F.min("b").alias("least"))
+        inward = outward.join(least, "a")
+        inward = inward.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
+        after = stored(_downward(inward), "links")
+        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
+            found = after.toDF("id", "component")
+            return found.union(found.select("component", "component").distinct())
+        edges = after
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Distinct links from the larger to the smaller end."""
+    return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

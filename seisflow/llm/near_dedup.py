@@ -53,7 +53,9 @@ BROADCAST_IDS = 1 << 23
 MORE_LEADERS = 4
 
 _WORD = re.compile(r"\w+")
-_WORDS_REMEMBERED = 1_000_000
+#: Words whose hashes a task remembers, and texts after which it looks.
+_WORDS_REMEMBERED = 200_000
+_TEXTS = 500
 _ODD = np.random.default_rng(7).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = np.uint64(29)
 
@@ -165,7 +167,7 @@ def _sketched(documents: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, int] = {}
-        for batch in batches:
+        for batch in (b.iloc[at : at + _TEXTS] for b in batches for at in range(0, len(b), _TEXTS)):
             if len(known) > _WORDS_REMEMBERED:
                 known.clear()
             rows = []

@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ END_ID = 1
 POOL = 4096
 _ID_BYTES = 4
 _OUTPUT_BYTES = 16 << 20
+#: Text that is tokenised at a time.
+_TEXT_BYTES = 8 << 20
 
 
 class Piece(NamedTuple):
@@ -124,9 +127,11 @@ class WindowPacker:
         return window
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
-        while piece.length >= self.capacity:
-            window, piece = piece.cut(self.capacity)
-            yield [window]
+        whole = piece.length // self.capacity * self.capacity
+        for at in range(0, whole, self.capacity):
+            ids = piece.ids[at * _ID_BYTES : (at + self.capacity) * _ID_BYTES]
+            yield [piece._replace(start=piece.start + at, ids=ids)]
+        piece = piece.cut(whole)[1]
         if piece.length:
             self._put(piece)
         if self._pieces > self.pool:
@@ -155,19 +160,32 @@ class WindowPacker:
                 yield part
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with texts of :data:`_TEXT_BYTES`, or one longer text."""
+    sizes, start, held = pc.binary_length(batch["text"]).to_pylist(), 0, 0
+    for k, size in enumerate(sizes):
+        if held and held + size > _TEXT_BYTES:
+            yield batch.slice(start, k - start)
+            start, held = k, 0
+        held += size
+    yield batch.slice(start)
+
+
 def packed_windows(
     batches: Iterable[pa.RecordBatch], tokenizer: str, sequence_tokens: int, end_id: int, cut_last: bool = True
 ) -> Iterator[list[Piece]]:
     """Sequences of one partition, from batches with ``doc_id`` and ``text``."""
     end = end_id.to_bytes(_ID_BYTES, "little")
     encoder, packer = word_encoder(tokenizer), WindowPacker(sequence_tokens)
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            part = batch.slice(at, 256)
-            ids = encoder.encode(part["text"].to_pylist())
-            for doc_id, own in zip(part["doc_id"].to_pylist(), ids):
-                own += end
-                yield from packer.add(Piece(doc_id, 0, own, len(own) // _ID_BYTES))
+    try:
+        for batch in batches:
+            for part in _parts(batch):
+                ids = encoder.encode(part["text"].to_pylist())
+                for doc_id, own in zip(part["doc_id"].to_pylist(), ids):
+                    own += end
+                    yield from packer.add(Piece(doc_id, 0, own, len(own) // _ID_BYTES))
+    finally:
+        encoder.forget()
     yield from packer.finish(cut_last)
 
 

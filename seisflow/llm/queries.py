@@ -16,9 +16,11 @@ from seisflow.llm import (
     embedding_join,
     exact_dedup,
     html_text,
+    lexical_search,
     line_dedup,
     near_dedup,
     packing,
+    personal_data,
     quality,
     segmentation,
     token_shards,
@@ -111,6 +113,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(documents, toxicity.toxicity_score(model, documents), fold_of("doc_id", 4) == 2)
 
 
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that answer each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: counts of the certain kinds, and
+    the places of those and of all finds as text (``kind:start:end``)."""
+    found = _table(spark, folder, "documents").select("doc_id", personal_data.personal_data("text").alias("found"))
+    certain = [kind.name for kind in personal_data.CERTAIN]
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds):
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(places(of(*certain)), 256).alias("base_sha256"),
+        places(F.col("found")).alias("spans"),
+    )
+
+
 def _scored(documents: DataFrame, score, held_out) -> DataFrame:
     return documents.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int")
