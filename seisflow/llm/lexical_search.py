@@ -175,7 +175,8 @@ def _search_block(documents: DataFrame, items: pd.DataFrame, top: int) -> DataFr
                 weighted = [(d, weight * s) for (d, s), weight in ((lists.of(t), w) for t, w in own)]
                 places, scores = best_documents(weighted, ids, top)
                 out.append((np.full(len(places), number), places, scores))
-            number, places, scores = (np.concatenate(c) for c in zip(*out))
+            nothing = np.zeros(0, np.int64)
+            number, places, scores = (np.concatenate([nothing, *c]) for c in zip(*out, strict=True)) if out else [nothing] * 3
             yield pa.RecordBatch.from_arrays(
                 [pa.array(number), shard["doc_id"].combine_chunks().take(pa.array(places)), pa.array(scores)],
                 ["item", "doc_id", "score"],
@@ -199,8 +200,10 @@ def search(documents: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:
     numbered = items.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     blocks = max(1, -(-numbered.count() // BLOCK_ITEMS))
     numbered = stored(
-        numbered.repartition(blocks, F.xxhash64("item_id", "text")).select(
-            F.monotonically_increasing_id().alias("item"), F.spark_partition_id().alias("block"), "*"
+        numbered.select(
+            F.monotonically_increasing_id().alias("item"),
+            F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"),
+            "*",
         ),
         "search-items",
     )

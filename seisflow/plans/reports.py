@@ -20,8 +20,7 @@ from seisflow.operators import clean, dashboard, feed_reports, fetch_log, histor
 from seisflow.operators.summaries import daily_summary, magnitude_summary
 from seisflow.session import configure, new_run_dir
 from seisflow.sources import tables
-from seisflow.sources.documents import parse_feed_documents as parse_documents_df
-from seisflow.sources.documents import unparseable_documents
+from seisflow.sources.documents import failed_documents, feature_rows, parse_documents, unparseable_documents
 from seisflow.sources.store import MagnitudeSummaryTable, join_path
 
 log = logging.getLogger(__name__)
@@ -272,14 +271,17 @@ def stale_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature of each raw feed document that parses; the others
-    are stored and their number is logged."""
+    are stored and their number is logged. Each document is parsed once."""
     configure(spark)
-    failed = unparseable_documents(tables.documents(spark, data_dir))
-    path = join_path(new_run_dir(spark, "parse_feed_documents"), "failed_documents")
+    root = new_run_dir(spark, "parse_feed_documents")
+    parsed = parse_documents(tables.documents(spark, data_dir))
+    parsed.write.parquet(join_path(root, "parsed"))
+    parsed = spark.read.schema(parsed.schema).parquet(join_path(root, "parsed"))
+    failed, path = failed_documents(parsed), join_path(root, "failed_documents")
     failed.write.parquet(path)
     if count := spark.read.schema(failed.schema).parquet(path).count():
         log.warning("%d document(s) do not parse; see %s", count, path)
-    return parse_documents_df(tables.documents(spark, data_dir))
+    return feature_rows(parsed)
 
 
 def failed_document_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Stream inputs made from the static test tables, and the stream queries.
+"""Stored feed tables replayed through the streaming jobs.
 
-The streaming jobs read what lands in a folder. The test tables are static, so
-these helpers let each table arrive in a few parts, in order of arrival, and
-run the stream after each part; it goes on from its checkpoint.
+A stream reads what lands in a folder. To load what was fetched before the
+stream existed, or to repeat a period with new rules, a stored table lands in a
+few parts in its order of arrival. The stream runs after each part, goes on from
+its checkpoint and ends with the tables that the batch jobs give.
 """
 
 from __future__ import annotations

@@ -44,6 +44,7 @@ from seisflow.operators.summaries import (
     daily_rollup,
     daily_summary,
     high_water_mark,
+    magnitude_from_rollup,
     magnitude_summary,
     reconcile_days,
 )
@@ -192,11 +193,16 @@ class Warehouse:
         merge the features of the rest; each document is a landing of its own."""
         tag = run_tag or uuid.uuid4().hex[:12]
         parsed = parse_documents(docs)
+        path = join_path(self.staging_root, f"{tag}-parsed")
+        parsed.write.mode("overwrite").parquet(path)
+        parsed = self.spark.read.schema(parsed.schema).parquet(path)
         failed = failed_documents(parsed).withColumn("run_tag", F.lit(tag))
         failed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "run_tag"
         ).parquet(self.failed_documents_path)
-        return self.ingest(as_feed_features(document_features(parsed)), index, DOCUMENT_LANDING, tag)
+        report = self.ingest(as_feed_features(document_features(parsed)), index, DOCUMENT_LANDING, tag)
+        drop_table(self.spark, path)
+        return report
 
     # -- refresh ----------------------------------------------------------
 
@@ -232,6 +238,7 @@ class Warehouse:
             delta.select(*DAILY_KEY), DAILY_KEY, "left_anti"
         )
         self.daily.replace_days(kept.unionByName(delta))
+        self.daily.mark_gaps()
 
     def refresh_summaries(self) -> None:
         """Weekly refresh without knowing which days changed: days whose
@@ -244,14 +251,20 @@ class Warehouse:
             stale = reconcile_days(self.facts.read(), self.daily.read())
             days = sorted(r["d"] for r in stale.select(F.to_date("day_ts").alias("d")).collect())
             self.refresh_daily(days)
-        self.refresh_magnitude()
-
-    def refresh_magnitude(self) -> None:
-        """Rebuild the magnitude summary from the fact table (three columns read).
-
-        The daily summary's class counts are no substitute: a high-water-mark
-        refresh leaves days in it that lack late events."""
-        self.magnitude.write(magnitude_summary(self.facts.read()))
+        self.refresh_magnitude(daily_is_current=True)
+
+    def refresh_magnitude(self, daily_is_current: bool = False) -> None:
+        """Rebuild the magnitude summary.
+
+        With ``daily_is_current``, every fact is in the daily summary, as after
+        :meth:`refresh_daily` for all days touched since. The summary is then the
+        sum of the class counts stored there, and no fact is read. Otherwise, or
+        when a high-water-mark refresh left days that lack late events, three
+        columns of the fact table are read."""
+        if daily_is_current and not self.daily_is_empty() and not self.daily.has_gaps():
+            self.magnitude.write(magnitude_from_rollup(self.daily.read_rollup()))
+        else:
+            self.magnitude.write(magnitude_summary(self.facts.read()))
 
     # -- re-geocoding -----------------------------------------------------
 

@@ -36,26 +36,31 @@ NO_FEATURES = "no features list"
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Documents with their parsed ``features`` (null when the body fails)."""
-    parsed = F.from_json(F.col("payload"), schemas.FEATURE_COLLECTION, {"mode": "PERMISSIVE"})
-    return docs.withColumn("features", parsed["features"])
-
+    """Documents with their parsed ``features`` instead of the payload.
 
-def failed_documents(parsed: DataFrame) -> DataFrame:
-    """Documents of :func:`parse_documents` that yield nothing, with why: the
-    body is not JSON, or it is JSON without a ``features`` list."""
-    return parsed.where(F.col("features").isNull()).select(
+    A body that yields none has a ``reason``: it is not JSON, or it is JSON
+    without a ``features`` list. Store the result to use it more than once, as
+    parsing is most of the work."""
+    parsed = F.from_json(F.col("payload"), schemas.FEATURE_COLLECTION, {"mode": "PERMISSIVE"})
+    return docs.withColumn("features", parsed["features"]).select(
         "doc_id",
         "window_start",
         "window_end",
         "fetched_at",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.when(F.json_object_keys("payload").isNull(), F.lit(MALFORMED_JSON))
+        "features",
+        F.when(F.col("features").isNotNull(), F.lit(None))
+        .when(F.json_object_keys("payload").isNull(), F.lit(MALFORMED_JSON))
         .otherwise(F.lit(NO_FEATURES))
         .alias("reason"),
     )
 
 
+def failed_documents(parsed: DataFrame) -> DataFrame:
+    """Documents of :func:`parse_documents` that yield nothing, with why."""
+    return parsed.where(F.col("reason").isNotNull()).drop("features")
+
+
 def unparseable_documents(docs: DataFrame) -> DataFrame:
     """Raw documents that do not parse, with the reason, for re-fetching."""
     return failed_documents(parse_documents(docs))
@@ -86,8 +91,13 @@ def document_features(parsed: DataFrame) -> DataFrame:
     )
 
 
+def feature_rows(parsed: DataFrame) -> DataFrame:
+    """One row per feature of parsed documents, with its flat columns only."""
+    return document_features(parsed).drop("geometry", "properties")
+
+
 def parse_feed_documents(docs: DataFrame) -> DataFrame:
-    return document_features(parse_documents(docs)).drop("geometry", "properties")
+    return feature_rows(parse_documents(docs))
 
 
 def as_feed_features(rows: DataFrame) -> DataFrame:

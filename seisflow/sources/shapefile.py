@@ -31,6 +31,12 @@ from seisflow.session import spread_over_cores
 NULL_SHAPE = 0
 POLYGON = 5
 
+# What a damaged, encrypted or unknown archive raises: zipfile reports a missing
+# password as RuntimeError and an unknown compression as NotImplementedError.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, EOFError, ValueError, LookupError, struct.error, RuntimeError, OverflowError
+)
+
 # Attribute names read from the .dbf file.
 ID_FIELD = "SHAPE_ID"
 NAME_FIELD = "NAME"
@@ -146,7 +152,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             key = {"archive_id": archive_id.as_py()}
             try:
                 rows = [key | row for row in decode_archive(content.as_py() or b"")]
-            except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, LookupError, struct.error) as broken:
+            except UNREADABLE as broken:
                 rows = [key | {"error": f"{type(broken).__name__}: {broken}"}]
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
 

@@ -60,18 +60,20 @@ def with_event_date(facts: DataFrame) -> DataFrame:
     return facts.withColumn("event_date", utc_date(F.col("time")))
 
 
+def _file(spark: SparkSession, path: str):
+    """``path`` for Hadoop, and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file(spark, path)
     return fs.exists(hpath)
 
 
 def _child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` (one listing call, names only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file(spark, path)
     if not fs.exists(hpath):
         return []
     return [st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()]
@@ -162,6 +164,15 @@ class DailySummaryTable:
     def exists(self) -> bool:
         return table_exists(self.spark, self.path)
 
+    def mark_gaps(self) -> None:
+        """Note that days may lack events or class counts, until all days are
+        written anew. The note lies in the table's folder, where readers skip it."""
+        path, fs = _file(self.spark, join_path(self.path, "_has_gaps"))
+        fs.create(path, True).close()
+
+    def has_gaps(self) -> bool:
+        return table_exists(self.spark, join_path(self.path, "_has_gaps"))
+
     def read_rollup(self) -> DataFrame:
         """Stored rows with their per-class counts (null where unknown)."""
         if not self.exists():
@@ -238,9 +249,8 @@ def stored_once(spark: SparkSession, folder: str, write: Callable[[str], None])
 
 def drop_table(spark: SparkSession, path: str) -> None:
     """Delete a table that the running job wrote."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    hpath, fs = _file(spark, path)
+    fs.delete(hpath, True)
 
 
 def join_path(root: str, *parts: str) -> str:

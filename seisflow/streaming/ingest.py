@@ -81,7 +81,7 @@ def _run_tag(checkpoint: str, batch_id: int) -> str:
 def _refresh(warehouse: Warehouse, touched_days, summaries: bool) -> None:
     if summaries:
         warehouse.refresh_daily(touched_days)
-        warehouse.refresh_magnitude()
+        warehouse.refresh_magnitude(daily_is_current=True)
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -1,6 +1,8 @@
 """Insert-only merge, upsert, and both ways of maintaining the daily summary."""
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from seisflow.operators.merge import rows_to_insert
 from seisflow.operators.summaries import DuplicateKeyError, upsert_daily
 from seisflow.plans.warehouse import Warehouse
 from seisflow.schemas import FACT_COLUMNS
+from seisflow.session import new_run_dir
+from seisflow.sources.store import join_path
 from tests.helpers import facts_df, fact, feature, features_df, millis, ts
 from tests.test_geocode import BOUNDARY_SCHEMA, SHAPES
 
@@ -295,3 +299,32 @@ def test_regeocoding_brings_both_summaries_in_line(spark, tmp_path):
     assert {r.country for r in wh.daily.read().collect()} == {"Newland"}
     assert sorted(wh.daily.read().collect()) == sorted(daily_summary(facts).collect())
     assert sorted(wh.magnitude.read().collect()) == sorted(magnitude_summary(facts).collect())
+
+
+def test_a_refresh_reads_facts_of_touched_days_only(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "touched_days_only"))
+    days = [ts(2024, 1, d, 5) for d in (1, 2, 3)]
+    wh.seed_facts(facts_df(spark, [fact(f"e{k}", t, 3.0 + k) for k, t in enumerate(days)]))
+    wh.refresh_daily(None)
+    untouched = urlparse(join_path(wh.facts.path, "event_date=2024-01-01")).path
+    for name in os.listdir(untouched):
+        if name.endswith(".parquet"):  # damaged on purpose: reading it fails
+            with open(os.path.join(untouched, name), "wb") as out:
+                out.write(b"unreadable")
+    wh.facts.append(facts_df(spark, [fact("late", ts(2024, 1, 2, 9), 6.5)]))
+    wh.refresh_daily([ts(2024, 1, 2).date()])
+    wh.refresh_magnitude(daily_is_current=True)
+    found = {(r.magnitude_category, r.earthquake_count) for r in wh.magnitude.read().collect()}
+    assert found == {("Minor", 1), ("Light", 1), ("Moderate", 1), ("Strong", 1)}
+
+
+def test_magnitudes_come_from_the_facts_after_a_high_water_refresh(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "high_water_gaps"))
+    wh.seed_facts(facts_df(spark, [fact("a", ts(2024, 1, 2, 5), 3.0)]))
+    wh.refresh_daily(None)
+    wh.facts.append(facts_df(spark, [fact("late", ts(2024, 1, 1, 5), 4.0), fact("new", ts(2024, 1, 3, 5), 5.0)]))
+    wh.refresh_daily_high_water()
+    wh.refresh_magnitude(daily_is_current=True)
+    assert sum(r.earthquake_count for r in wh.magnitude.read().collect()) == 3
+    wh.refresh_daily(None)
+    assert not wh.daily.has_gaps()

@@ -6,7 +6,7 @@ import struct
 import zipfile
 
 from seisflow.operators.geocode import build_index
-from seisflow.sources.shapefile import read_boundary_archives
+from seisflow.sources.shapefile import decode_archives, read_boundary_archives
 from tests.test_geocode import BOUNDARY_SCHEMA, SHAPES
 
 
@@ -62,3 +62,24 @@ def test_archive_round_trip(spark, tmp_path):
         for r in build_index(spark.createDataFrame(SHAPES, BOUNDARY_SCHEMA)).nearest(pts).collect()
     }
     assert from_archive == from_table
+
+
+def test_unreadable_archives_are_reported_and_stop_no_other(spark):
+    def zipped(*files):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            for name, data in files:
+                z.writestr(name, data)
+        return buf.getvalue()
+
+    whole = zipped(("b.shp", _shp(SHAPES)), ("b.dbf", _dbf(SHAPES)))
+    # Made up for the test: the flag for encryption, and an unknown compression.
+    central = [i for i in range(len(whole)) if whole[i : i + 4] == b"PK\x01\x02"]
+    encrypted, unknown = bytearray(whole), bytearray(whole)
+    for at in central:
+        encrypted[at + 8] |= 1
+        unknown[at + 10] = 99
+    archives = [(1, bytes(encrypted)), (2, whole), (3, bytes(unknown)), (4, whole[:200]), (5, None)]
+    rows = decode_archives(spark.createDataFrame(archives, "archive_id long, content binary")).collect()
+    assert {r.archive_id for r in rows if r.error} == {1, 3, 4, 5}
+    assert [r.country for r in rows if r.archive_id == 2] == [s[1] for s in SHAPES]

@@ -2,8 +2,8 @@
 
 import os
 
-from _checks.streaming.inputs import stream_fetch_monitor, stream_ingest_features, stream_raw_documents
 from seisflow.plans import jobs, reports
+from seisflow.plans.streams import stream_fetch_monitor, stream_ingest_features, stream_raw_documents
 
 
 def _rows(df):
