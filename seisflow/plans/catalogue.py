@@ -10,12 +10,13 @@ returns the resulting table read back from there.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.operators import aftershocks
+from seisflow.operators import aftershocks, hazard, network_reports
 from seisflow.operators.catalogue import current_catalogue
 from seisflow.operators.fetch_log import backfill_missing_windows, fetch_windows, uncovered_feed_days
 from seisflow.operators.geocode import build_index, shared_index
@@ -148,6 +149,36 @@ def aftershock_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return aftershocks.aftershock_parents(tables.history(spark, data_dir))
 
 
+def seismic_hazard_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often main shocks are to be expected around every whole degree, in a
+    table of its own. Aftershocks do not count, as they would make one sequence
+    look like a lasting danger."""
+    configure(spark)
+    history = tables.history(spark, data_dir)
+    main = aftershocks.aftershock_parents(history).where("not is_aftershock")
+    found = hazard.hazard_map(main, hazard.days_covered(history))
+    return _stored(found, join_path(new_run_dir(spark, "seismic_hazard_map"), "hazard_map"))
+
+
+def comparable_country_seismicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each country's record becomes complete, and how often strong
+    earthquakes are to be expected there."""
+    configure(spark)
+    return hazard.country_seismicity(tables.history(spark, data_dir))
+
+
+def merge_network_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current catalogue with each physical earthquake once, in a table of
+    its own; the fact table stays as it is."""
+    root = new_run_dir(configure(spark), "merge_network_reports")
+    steps = itertools.count()
+    reports = publish_current_catalogue(spark, data_dir)
+    merged = network_reports.merged_catalogue(
+        reports, lambda rows: _stored(rows, join_path(root, "steps", str(next(steps))))
+    )
+    return _stored(merged, join_path(root, "merged_catalogue"))
+
+
 # -- what the jobs return, stated in SQL (DuckDB dialect) -------------------
 
 AFTERSHOCK_PARENTS_SQL = """
