@@ -9,10 +9,12 @@ against them, as in edit distance.
 
 Texts that share a sketch are candidates. Within a group that shares one, the
 texts are compared with a leader of the group. Groups that this leaves in
-several classes get further leaders, best linked texts first, until all texts
-that have not led are in one class. So a group of copies takes about as many
-comparisons as it has texts, and only texts that stay unlike are compared with
-each other one by one. Candidates are verified on
+several classes get a few further leaders, best linked texts first. So a group
+of copies takes about as many comparisons as it has texts. What is then still
+unlike may only share a passage with its group. Such texts are compared if they
+have a rare shingle in common: of two similar texts, the rarest shingles cannot
+all be different, while a passage that many texts share is not rare. This last
+step misses no pair among them. Candidates are verified on
 their whole shingle sequences by an alignment confined to the band that the
 required similarity allows. Exact copies are set aside before and rejoin
 their class at the end.
@@ -28,7 +30,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seisflow.llm.common import stored
@@ -49,8 +51,8 @@ SHORT_TAKEN = 3
 #: that only the texts of candidates are moved; beyond it the texts are joined.
 BROADCAST_IDS = 1 << 23
 
-#: Leaders of a group grow by this factor from one round to the next.
-MORE_LEADERS = 4
+#: Further leaders of a group in each of the rounds after the first.
+MORE_LEADERS = (1, 4)
 
 _WORD = re.compile(r"\w+")
 #: Words whose hashes a task remembers, and texts after which it looks.
@@ -225,6 +227,46 @@ def _next_leaders(waiting: DataFrame, links: DataFrame, per_group: int) -> DataF
     )
 
 
+def _rare_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of texts in different classes that can be similar.
+
+    ``texts`` has ``first_id``, ``component`` and ``items``. The shingles of every text are
+    put in order of how few texts have them. Two texts with enough in common for
+    ``similarity`` share one of the first few; how many that are depends on their
+    lengths. Shingles whose texts are all in one class make no pairs.
+    """
+
+    @F.pandas_udf("array<long>")
+    def labelled(items: pd.Series) -> pd.Series:
+        found = [_occurrence_labelled(np.frombuffer(x, "<u4").astype(np.uint64)) for x in items]
+        return pd.Series([x.view(np.int64) for x in found], dtype=object)
+
+    sized = texts.select("first_id", "component", (F.octet_length("items") / 4).cast("long").alias("size"), labelled("items").alias("own"))
+    each = stored(sized.select("first_id", "component", "size", F.explode("own").alias("shingle")), "unsettled-shingles")
+    held_by = each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = Window.partitionBy("first_id")
+    size, common = F.col("size"), similarity / (1 + similarity)
+    # Shingles that one text has come first, and are left out before.
+    place = F.row_number().over(own.orderBy("texts", "shingle")) + size - F.count("*").over(own)
+    first = each.join(held_by, "shingle").withColumn("place", place).where(
+        F.col("place") <= size - F.ceil(size * similarity - 1e-9) + 1
+    )
+    spread = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    first = stored(first.join(spread.where("low != high").select("shingle"), "shingle"), "rare-shingles")
+    shorter = first.where(F.col("place") <= size - F.ceil(size * 2 * common - 1e-9) + 1).select(
+        "shingle", F.struct("size", "first_id").alias("x"), F.col("component").alias("x_component"), (size - F.col("place")).alias("x_left")
+    )
+    longer = first.select(
+        "shingle", F.struct("size", "first_id").alias("y"), F.col("component").alias("y_component"), (size - F.col("place")).alias("y_left")
+    )
+    # From their first common shingle on, both texts must have enough left.
+    enough = F.least("x_left", "y_left") + 1 >= (F.col("x.size") + F.col("y.size")) * common - 1e-9
+    near = (F.col("x") < F.col("y")) & (F.col("x.size") >= F.col("y.size") * similarity - 1e-9) & enough
+    return shorter.join(longer, "shingle").where(near & (F.col("x_component") != F.col("y_component"))).select(
+        F.least("x.first_id", "y.first_id").alias("a"), F.greatest("x.first_id", "y.first_id").alias("b")
+    ).distinct()
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with its class of near-duplicates.
 
@@ -248,6 +290,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         .agg(F.min(rank)["first_id"].alias("leader"), F.count("*").alias("n"))
         .where("n > 1")
     )
+    leading = leaders.where("n > 2").select("sketch")
     members = shared.join(leaders, "sketch").where("first_id != leader")
     pairs = members.select(
         F.least("first_id", "leader").alias("a"), F.greatest("first_id", "leader").alias("b")
@@ -277,29 +320,27 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     links = linked(pairs)
     classes = connected_components(links)
+    def joined_by(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+        found = linked(pairs)
+        return classes if found.isEmpty() else connected_components(classes.toDF("a", "b").union(found))
+
     # Texts of groups with three or more that have not led their group.
-    waiting, tested, per_group = members.where("n > 2").select("sketch", "first_id"), pairs, 1
-    while True:
+    waiting = members.where("n > 2").select("sketch", "first_id")
+    for per_group in MORE_LEADERS:
         waiting = stored(_unsettled(waiting, classes), "unsettled-groups")
-        if waiting.isEmpty():
-            break
         leaders = stored(_next_leaders(waiting, links, per_group), "leaders")
         pairs = (
             waiting.join(leaders, "sketch")
             .where("component != leader_component")
             .select(F.least("first_id", "leader").alias("a"), F.greatest("first_id", "leader").alias("b"))
             .distinct()
-            .join(tested, ["a", "b"], "left_anti")
         )
-        pairs = stored(pairs, "candidate-pairs")
-        tested = tested.union(pairs)
-        found = linked(pairs)
-        if not found.isEmpty():
-            links = links.union(found)
-            classes = connected_components(classes.toDF("a", "b").union(found))
-        led = leaders.select("sketch", F.col("leader").alias("first_id"))
-        waiting = waiting.select("sketch", "first_id").join(led, ["sketch", "first_id"], "left_anti")
-        per_group *= MORE_LEADERS
+        classes = joined_by(stored(pairs, "candidate-pairs"), classes)
+        waiting = waiting.select("sketch", "first_id")
+    # Leaders too: what they were compared with is not all of their group.
+    waiting = stored(_unsettled(shared.join(leading, "sketch").select("sketch", "first_id"), classes), "unsettled-groups")
+    unlike = waiting.select("first_id", "component").distinct().join(texts.toDF("first_id", "items"), "first_id")
+    classes = joined_by(stored(_rare_pairs(unlike, similarity), "candidate-pairs"), classes)
     classes = classes.toDF("first_id", "component")
     classes = copies.select("digest", "first_id").join(classes, "first_id", "left")
     found = rows.select("doc_id", "digest").join(classes, "digest")
