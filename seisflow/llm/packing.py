@@ -36,7 +36,7 @@ POOL = 4096
 _ID_BYTES = 4
 _OUTPUT_BYTES = 16 << 20
 #: Text that is tokenised at a time.
-_TEXT_BYTES = 8 << 20
+_TEXT_BYTES = 6 << 20
 
 
 class Piece(NamedTuple):
@@ -180,7 +180,7 @@ def packed_windows(
     try:
         for batch in batches:
             for part in _parts(batch):
-                ids = encoder.encode(part["text"].to_pylist())
+                ids = encoder.encode(part["text"])
                 for doc_id, own in zip(part["doc_id"].to_pylist(), ids):
                     own += end
                     yield from packer.add(Piece(doc_id, 0, own, len(own) // _ID_BYTES))

@@ -25,8 +25,8 @@ import regex
 
 #: How the vocabulary splits lower-case text into words.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Characters that str.split takes for white space and the tokenizer does not.
-_CONTROL = re.compile("[\x1c-\x1f]")
+#: Characters that can count as white space and do not for the tokenizer.
+_CONTROL = r"[\x1c-\x1f]"
 #: Entries of a generation; four generations take up to 150 MB.
 _REMEMBERED = 250_000
 
@@ -68,7 +68,8 @@ class WordEncoder:
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         if not self._ends.any():
             raise ValueError(f"{path} does not mark the ends of words")
-        self._marks = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._odd = "|".join([_CONTROL, *marks])
         self.forget()
 
     def forget(self) -> None:
@@ -108,15 +109,15 @@ class WordEncoder:
         for piece, own in zip(pieces, split):
             known[piece] = words[own[0]] if len(own) == 1 else b"".join([words[w] for w in own])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers.
 
         The texts are split and their ids joined as Arrow columns, so that only
         distinct pieces are looked up here. Texts come in batches of some MB.
         """
         self._pieces.make_room()
-        odd = [k for k, t in enumerate(texts) if _CONTROL.search(t) or any(mark in t for mark in self._marks)]
-        pieces = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        odd = pc.match_substring_regex(texts, self._odd).to_numpy(zero_copy_only=False).nonzero()[0].tolist()
+        pieces = pc.ascii_split_whitespace(texts)
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         self._learn_pieces(self._pieces.unknown(distinct))
@@ -128,7 +129,7 @@ class WordEncoder:
         data = data.to_pybytes() if data else b""
         joined = [data[start:end] for start, end in zip(ends, ends[1:])]
         for k in odd:
-            joined[k] = self._whole(texts[k])
+            joined[k] = self._whole(texts[k].as_py())
         return joined
 
 

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seisflow.llm.line_dedup import patience_matches, repeated_lines
@@ -41,7 +42,7 @@ def test_remembered_ids_equal_the_tokenizers(tokenizers_dir):
     rng = random.Random(3)
     signs = "abAB éß Σς'’.,-_\n\t\x0b\x1c0129🙂漢²½"
     texts = ODD_TEXTS + ["".join(rng.choices(signs, k=60)) for _ in range(300)]
-    for text, ids in zip(texts, encoder.encode(texts)):
+    for text, ids in zip(texts, encoder.encode(pa.array(texts))):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 

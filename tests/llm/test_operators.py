@@ -93,6 +93,25 @@ def test_copies_that_are_only_like_their_original_join_its_class(spark):
     assert {r[:2] for r in found} == {(i, i // 1000 * 1000) for i, _ in texts}
 
 
+def test_comparisons_of_texts_that_share_a_passage_grow_in_proportion(spark, monkeypatch):
+    passage, pairs, stored = prose(60, 5), [], near_dedup.stored
+
+    def counted(df, name):
+        df = stored(df, name)
+        if name == "candidate-pairs":
+            pairs[-1] += df.count()
+        return df
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    for size in (200, 800):
+        pairs.append(0)
+        texts = [(k, f"{passage} {prose(14, 100 + k)}") for k in range(size)]
+        texts += [(1000 + k, texts[k][1] + " more") for k in range(0, size, 50)]
+        found = {r[0]: r[1] for r in rows(near_dedup.near_duplicates(documents(spark, texts)))}
+        assert found == {i: i % 1000 for i, _ in texts}
+    assert pairs[1] < 6 * pairs[0]  # comparing all pairs would take 16 times as many
+
+
 def test_short_texts_that_differ_by_a_word_at_an_end(spark):
     words = prose(60, 5).split()
     texts = [(1, " ".join(words[:8])), (2, " ".join(words[:9])), (3, " ".join(words[20:29])), (4, " ".join(words[19:29]))]
