@@ -15,6 +15,7 @@ from seisflow.llm.quality import fit_tables
 from seisflow.llm.segmentation import PieceLattice
 from seisflow.llm.token_shards import training_slots
 from seisflow.llm.tokens import WordEncoder
+from seisflow.llm.toxicity import ClassModel
 
 ODD_TEXTS = [
     "",
@@ -169,3 +170,12 @@ def test_pairs_of_features_explain_what_single_ones_cannot():
     right = (model.log_odds(x[3000:]) > 0) == y[3000:]
     assert right.mean() > 0.9
     assert np.isfinite(fit_tables(x[:0], y[:0]).log_odds(x)).all()
+
+
+def test_class_probabilities_add_up_to_one():
+    contexts = {"a": 9, "b": 4, "c": 3}
+    model = ClassModel.from_counts(contexts, total=16 + 6, once=4, twice=1, thrice=1, four=1)
+    shared = {"a": 0.2, "b": 0.1, "c": 0.1, "rare": 0.1, "unseen": 0.5}
+    found = model.probabilities(shared)
+    assert abs(sum(found.values()) - 1) < 1e-12
+    assert found["rare"] / shared["rare"] == found["unseen"] / shared["unseen"] == model.backoff
