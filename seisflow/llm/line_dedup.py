@@ -1,13 +1,14 @@
 """Removes passages that a document shares with an earlier one, by alignment.
 
-Documents that overlap have lines in common. Every line that occurs in more
-than one document pairs each later document with the first one that has it,
-which gives at most one pair per line however common the line is. The two
-documents of a pair are aligned with patience diff: lines that are unique in
-both anchor the alignment, and equal neighbours extend it. Aligned blocks are
-then deleted from the later document, while the first one keeps them, so every
-passage survives once. Lines of the same wording elsewhere in the document,
-outside the aligned blocks, stay.
+Documents that overlap have runs of lines in common. From every line one run
+goes forwards and one backwards, until it has enough words for a passage, so
+such runs cover every common passage. Each run pairs every later document with
+the first one that has it, which gives at most one pair per run however common
+it is. The two documents of a pair are aligned with patience diff: lines that
+are unique in both anchor the alignment, and equal neighbours extend it. Aligned
+blocks are then deleted from the later document, while the first one keeps them,
+so every passage survives once. Lines of the same wording elsewhere in the
+document, outside the aligned blocks, stay.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import bisect
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -86,18 +88,30 @@ def repeated_lines(first: list[int], later: list[int], words: list[int], least:
     return out
 
 
-def _hashed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hash and number of words of every line that has words."""
+def _hash(data: str | bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) - (1 << 63)
+
+
+def passage_runs(lines: list[int], words: list[int], least: int) -> set[int]:
+    """Hashes of the shortest runs with ``least`` words from, and up to, each line."""
+    spans = set()
+    ends = list(accumulate(words))
+    for at, (own, end) in enumerate(zip(words, ends)):
+        if own and end - own + least <= ends[-1]:
+            spans.add((at, bisect.bisect_left(ends, end - own + least)))
+        if own and end >= least:
+            spans.add((bisect.bisect_right(ends, end - least), at))
+    return {lines[i] if i == j else _hash(np.array(lines[i : j + 1]).tobytes()) for i, j in spans}
+
+
+def _hashed_lines(batches: Iterator[pd.DataFrame], block_words: int) -> Iterator[pd.DataFrame]:
+    """Hash and number of words of every line, and the runs that could be a passage."""
     for batch in batches:
-        lines = [[" ".join(x.split()) for x in text.split("\n")] for text in batch["text"]]
-        yield pd.DataFrame(
-            {
-                "doc_id": batch["doc_id"],
-                "version": batch["version"],
-                "lines": [[xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in own] for own in lines],
-                "words": [[x.count(" ") + 1 if x else 0 for x in own] for own in lines],
-            }
-        )
+        split = [[" ".join(x.split()) for x in text.split("\n")] for text in batch["text"]]
+        lines = [[_hash(x) for x in own] for own in split]
+        words = [[x.count(" ") + 1 if x else 0 for x in own] for own in split]
+        runs = [list(passage_runs(x, n, block_words)) for x, n in zip(lines, words)]
+        yield batch[["doc_id", "version"]].assign(lines=lines, words=words, runs=runs)
 
 
 def remove_repeated_passages(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -112,21 +126,20 @@ def remove_repeated_passages(documents: DataFrame, block_words: int = BLOCK_WORD
     rows = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
     hashed = stored(
         rows.where("doc_id is not null and text is not null").mapInPandas(
-            _hashed_lines, "doc_id long, version long, lines array<long>, words array<int>"
+            lambda batches: _hashed_lines(batches, block_words),
+            "doc_id long, version long, lines array<long>, words array<int>, runs array<long>",
         ),
         "document-lines",
     )
     lined = hashed.select(F.struct("doc_id", "version").alias("key"), "lines", "words")
-    each = lined.select("key", F.explode(F.array_distinct("lines")).alias("line"))
-    empty = xxhash.xxh3_64_intdigest("") - (1 << 63)
+    each = hashed.select(F.struct("doc_id", "version").alias("key"), F.explode("runs").alias("run"))
     shared = (
-        each.where(F.col("line") != empty)
-        .groupBy("line")
+        each.groupBy("run")
         .agg(F.min("key").alias("first"), F.max("key").alias("last"))
         .where("first != last")
-        .select("line", "first")
+        .select("run", "first")
     )
-    pairs = each.join(shared, "line").where("key != first").select("first", "key").distinct()
+    pairs = each.join(shared, "run").where("key != first").select("first", "key").distinct()
     texts = lined.dropDuplicates(["key"])
 
     @F.pandas_udf("array<int>")

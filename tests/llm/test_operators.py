@@ -177,6 +177,34 @@ def test_repeated_passages(spark, odd, empty):
     assert rows(line_dedup.remove_repeated_passages(empty)) == []
 
 
+def test_passages_are_found_whoever_had_their_lines_first(spark):
+    a, b = "one two three", "four five six"
+    texts = [(1, f"{a}\n{prose(9)}"), (2, f"{prose(9)}\n{b}"), (3, f"{prose(9)}\n{a}\n{b}"), (4, f"{b}\n\n{a}\n{b}\nend")]
+    found = {r[0]: r[1:] for r in rows(line_dedup.remove_repeated_passages(documents(spark, texts)))}
+    assert [found[i] for i in (1, 2, 3)] == [(t, 0) for _, t in texts[:3]]
+    assert found[4] == (f"{b}\n\nend", 2)
+
+
+def test_repeated_passages_equal_comparing_all_pairs(spark):
+    rng = random.Random(3)
+    common = [prose(rng.randint(1, 4), 50 + k) if k % 7 else "" for k in range(40)]
+    texts = []
+    for i in range(60):
+        lines = []
+        for start in sorted(rng.sample(range(0, 40, 8), rng.randint(0, 4))):
+            at = start + rng.randint(0, 4)
+            lines += [prose(rng.randint(1, 6)), *common[at : start + rng.randint(4, 8)]]
+        texts.append((i, "\n".join([*lines, prose(3)])))
+    split = {i: t.split("\n") for i, t in texts}
+    expected = {}
+    for i, own in split.items():
+        sizes = [len(x.split()) for x in own]
+        gone = {k for j in range(i) for k in line_dedup.repeated_lines(split[j], own, sizes, line_dedup.BLOCK_WORDS)}
+        expected[i] = ("\n".join(x for k, x in enumerate(own) if k not in gone), len(gone))
+    found = {r[0]: r[1:] for r in rows(line_dedup.remove_repeated_passages(documents(spark, texts)))}
+    assert sum(n for _, n in expected.values()) > 100 and found == expected
+
+
 def test_page_text(spark):
     def page(body, menu="Home"):
         return f"<html><head><title>T</title></head><body><nav>{menu}</nav>{body}<footer>&copy; us</footer></body></html>"
