@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,6 +51,12 @@ _UNWANTED_NAMES = re.compile(
     r"(?:$|[\s_-])",
     re.I,
 )
+#: Unwanted names that are also subjects of an article's sections, like ``related-work``.
+_SUBJECTS = re.compile(r"consent|menu|search|shar(?:e|ing)|social|related|recommend", re.I)
+#: Containers nested more deeply count as part of the one around them.
+_DEEPEST = 64
+#: What looks like a tag behind the last ``>`` of a page is text.
+_UNCLOSED = re.compile(r"<(?!!--)")
 
 
 @dataclass
@@ -74,12 +80,18 @@ def text_blocks(page: str) -> list[Block]:
 
     A page wrapper can have a name like ``has-sidebar``. So a name does not
     reject the container that holds the page's first article or main element
-    or, on pages without one, most of the running text.
+    or, on pages without one, most of the running text. Nor does it reject a
+    part of an article that is named by its subject and is not mostly links.
     """
+    last = page.rfind(">") + 1
+    page = page[:last] + _UNCLOSED.sub("&lt;", page[last:])
     blocks: list[tuple[Block, tuple[int, ...]]] = []
     # Tag, path, whether a tag makes it unwanted, and the containers around with unwanted names.
     open_tags: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
     suspects, wrappers = 0, None
+    subjects: set[int] = set()
+    known: dict[str, str] = {}
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -88,7 +100,7 @@ def text_blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text and not open_tags[-1][2]:
-                blocks.append((Block(text, tuple(t[1] for t in open_tags), linked), open_tags[-1][3]))
+                blocks.append((Block(text, tuple(t[1] for t in open_tags[: _DEEPEST + 1]), linked), open_tags[-1][3]))
             parts.clear()
         linked = 0
 
@@ -109,28 +121,40 @@ def text_blocks(page: str) -> list[Block]:
         if tag not in _CONTAINERS and tag not in _UNWANTED_TAGS:
             continue
         if found[2]:
-            for depth in range(len(open_tags) - 1, 0, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
+            while opened[tag]:
+                closed = open_tags.pop()[0]
+                opened[closed] -= 1
+                if closed == tag:
                     break
         elif not found[4].endswith("/"):
             name, names = _named(found[4]) if found[4] else ("", "")
             _, path, unwanted, named = open_tags[-1]
             unwanted = unwanted or tag in _UNWANTED_TAGS
-            if tag != "body" and names and _UNWANTED_NAMES.search(names):
+            deep = len(open_tags) > _DEEPEST
+            found_names = _UNWANTED_NAMES.findall(names) if tag != "body" and not deep else []
+            if found_names:
                 suspects += 1
                 named = (*named, suspects)
+                if opened["article"] and all(map(_SUBJECTS.search, found_names)):
+                    subjects.add(suspects)
             if wrappers is None and tag in ("article", "main") and not unwanted:
                 wrappers = set(named)
-            open_tags.append((tag, f"{path}>{tag}.{name}" if name else f"{path}>{tag}", unwanted, named))
+            if not deep:
+                path = f"{path}>{tag}.{name}" if name else f"{path}>{tag}"
+                path = known.setdefault(path, path)
+            open_tags.append((tag, path, unwanted, named))
+            opened[tag] += 1
     parts.append(page[at:])
     end_block()
+    held: dict[int, int] = defaultdict(int)
+    links: dict[int, int] = defaultdict(int)
+    for b, named in blocks:
+        for k in (0, *named):
+            held[k] += max(len(b.text) - b.linked, 0)
+            links[k] += b.linked
     if wrappers is None:
-        held: dict[int, int] = defaultdict(int)
-        for b, named in blocks:
-            for k in (0, *named):
-                held[k] += max(len(b.text) - b.linked, 0)
         wrappers = {k for k, size in held.items() if 2 * size > held[0]}
+    wrappers |= {k for k in subjects if held[k] > links[k]}
     return [b for b, named in blocks if wrappers.issuperset(named)]
 
 

@@ -3,6 +3,7 @@ repeated rows. All texts are made up for the tests."""
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -236,6 +237,23 @@ def test_a_page_wrapper_with_an_unwanted_name_keeps_its_text():
     assert text(f"<div class='content-sidebar-wrap'><main><p>Story.</p>{comments}</main>{side}</div>") == ["Story."]
 
 
+def test_sections_named_by_their_subject_stay():
+    def text(page):
+        return [b.text for b in html_text.text_blocks(page)]
+
+    links = "<div class='related'><a href='/1'>Another story</a> <a href='/2'>One more</a></div>"
+    comments = "<div class='comments'><p>I like it</p></div>"
+    page = f"<article><p>Story.</p><section class='related-work'><p>Others did it before.</p></section>{links}{comments}</article>"
+    assert text(page) == ["Story.", "Others did it before."]
+
+
+@pytest.mark.parametrize("part", ["<a ", "x <b y ", "<div>t", "</section><div>", "<div class='ads'>t", "<!-- ", "<p title='", "<section><i>"])
+def test_broken_pages_take_time_in_proportion(part):
+    started = time.process_time()
+    html_text.text_at(html_text.text_blocks("<p>Text</p>" + part * (1_000_000 // len(part))), None)
+    assert time.process_time() - started < 20
+
+
 def test_sectioned_articles_are_whole(spark):
     parts = "".join(f"<section><h2>Part {k}</h2><p>{prose(40, k)}</p></section>" for k in range(4))
     pages = {
