@@ -1,12 +1,17 @@
-"""Fetching, publishing and re-assigning the catalogue, and aftershocks."""
+"""Fetching, publishing and re-assigning the catalogue, and aftershocks.
+
+All events, feed answers and boundaries, the unreadable ones too, are made up."""
 
 import datetime as dt
 import io
+import json
 import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from seisflow import schemas
 from seisflow.operators.aftershocks import aftershock_parents
 from seisflow.operators.catalogue import current_catalogue
 from seisflow.operators.geocode import build_index
@@ -17,7 +22,7 @@ from seisflow.session import configure
 from seisflow.sources.shapefile import decode_archives
 from tests.helpers import fact, facts_df, feature, features_df, millis, ts
 from tests.sqlcheck import diff, duck
-from tests.test_geocode import BOUNDARY_SCHEMA, SHAPES
+from tests.test_geocode import BOUNDARY_SCHEMA, SHAPES, rect, ring
 from tests.test_shapefile import _dbf, _shp
 
 
@@ -114,6 +119,67 @@ def test_latest_release_wins_even_without_rings(spark):
     assert got == [(7, 2), (8, 1)]
 
 
+def test_adopting_a_release_moves_stored_events(spark, tmp_path):
+    def release(*shapes):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr("b.shp", _shp(shapes))
+            z.writestr("b.dbf", _dbf(shapes, with_ids=True))
+        return buf.getvalue()
+
+    west, middle, east = ([ring(rect(x, 0, x + 5, 5))] for x in (0, 30, 60))
+    archives = [
+        (1, "old.zip", dt.date(2024, 1, 1), release((1, "Alpha", "A", west), (2, "Beta", "B", middle), (3, "Gamma", "G", east))),
+        (2, "new.zip", dt.date(2024, 6, 1), release((1, "Alpha", "A", middle), (2, "Beta", "B", west))),
+        (3, "broken.zip", dt.date(2024, 7, 1), b"PK not an archive"),
+    ]
+    day, noon = ts(2024, 3, 1), ts(2024, 3, 1, 12)
+    stored = [
+        fact("w1", day, 2.0, country="Alpha", lon=2.0),
+        fact("w2", noon, 4.0, country="Alpha", lon=3.0, depth=30.0),
+        fact("m", day, 5.0, country="Beta", continent="B", lon=32.0),
+        fact("e", day, 6.5, country="Nowhere", lon=62.0),
+        fact("sea", day, 1.0, country="Alpha", lon=100.0),
+        fact("sea", day, 1.0, country="Alpha", lon=100.0),
+    ]
+    spark.createDataFrame(archives, schemas.BOUNDARY_ARCHIVES).write.parquet(str(tmp_path / "country_boundary_archives.parquet"))
+    facts_df(spark, stored).write.parquet(str(tmp_path / "quake_history.parquet"))
+    got = catalogue.adopt_boundary_release(spark, str(tmp_path)).collect()
+    assert {(r.country, r.continent, r.earthquakes_count, r.avg_magnitude, r.avg_depth) for r in got} == {
+        ("Beta", "B", 2, 3.0, 20.0), ("Alpha", "A", 1, 5.0, 10.0), ("Gamma", "G", 1, 6.5, 10.0), ("Unknown", None, 2, 1.0, 10.0),
+    }
+
+
+def test_loaded_history_has_the_events_of_good_documents(spark, tmp_path):
+    def body(*events):
+        return json.dumps({"type": "FeatureCollection", "features": [
+            {"type": "Feature", "id": i, "geometry": {"type": "Point", "coordinates": [lon, 2.0, 7.0]},
+             "properties": {"mag": mag, "time": millis(when), "sig": sig, "type": "earthquake"}}
+            for i, lon, mag, when, sig in events
+        ]})
+
+    days = [ts(2024, 3, k) for k in (1, 2, 3, 4, 5)]
+    old = ts(1969, 12, 31, 23)
+    first = body(("a", 2.0, 3.0, days[0], 10), ("old", -10.0, 5.0, old, 20), ("both", 2.0, 4.0, days[1], 30))
+    responses = [
+        (1, days[0], days[1], ts(2024, 4, 1, 1), 503, None),
+        (2, days[0], days[1], ts(2024, 4, 1, 2), 200, first),
+        (3, days[1], days[2], ts(2024, 4, 1, 3), 200, body(("both", 2.0, 9.0, days[1], 30), ("far", 80.0, 1.0, days[1], 5))),
+        (4, days[2], days[3], ts(2024, 4, 1, 4), 200, body(("unrated", 2.0, 3.0, days[2], None), ("with it", 2.0, 3.0, days[2], 1))),
+        (5, days[3], days[4], ts(2024, 4, 1, 5), 200, "{ not json"),
+    ]
+    spark.createDataFrame(responses, schemas.FEED_RESPONSES).write.parquet(str(tmp_path / "feed_responses.parquet"))
+    shapes = spark.createDataFrame(SHAPES, BOUNDARY_SCHEMA).withColumn("iso_code", F.lit(None).cast("string"))
+    shapes.write.parquet(str(tmp_path / "country_shapes.parquet"))
+    got = catalogue.load_catalogue_history(spark, str(tmp_path)).collect()
+    assert sorted((r.earthquake_id, r.magnitude, r.country, r.significance, str(r.event_date)) for r in got) == [
+        ("a", 3.0, "Alpha", 10, "2024-03-01"),
+        ("both", 4.0, "Alpha", 30, "2024-03-02"),
+        ("far", 1.0, "Unknown", 5, "2024-03-02"),
+        ("old", 5.0, "Beta", 20, "1969-12-31"),
+    ]
+
+
 def test_adopting_a_release_counts_every_event_once(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     stored = spark.read.parquet(os.path.join(data_dir, "quake_history.parquet")).count()

@@ -28,16 +28,17 @@ def _shp(shapes):
     return header + records
 
 
-def _dbf(shapes):
-    fields = [("NAME", 20), ("CONTINENT", 20)]
+def _dbf(shapes, with_ids=False):
+    fields = [("NAME", 20), ("CONTINENT", 20)] + [("SHAPE_ID", 10)] * with_ids
     header_len = 32 + 32 * len(fields) + 1
     record_len = 1 + sum(w for _, w in fields)
     out = struct.pack("<B3BIHH20x", 3, 124, 1, 1, len(shapes), header_len, record_len)
     for name, width in fields:
         out += name.encode().ljust(11, b"\x00") + b"C" + b"\x00" * 4 + bytes([width, 0]) + b"\x00" * 14
     out += b"\x0d"
-    for _, country, continent, _ in shapes:
+    for shape_id, country, continent, _ in shapes:
         out += b" " + (country or "").encode().ljust(20) + (continent or "").encode().ljust(20)
+        out += str(shape_id).encode().rjust(10) * with_ids
     return out + b"\x1a"
 
 
