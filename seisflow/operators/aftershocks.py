@@ -5,12 +5,13 @@ both grow with M (the window of Gardner and Knopoff). Each event's parent is
 the largest event whose reach it lies in.
 
 The join is an equi-join on grid cells. Positions are points of the unit
-sphere in three dimensions, so poles and the antimeridian need no care. Each
-whole magnitude has a grid of its own, with cells about as large as its reach
-in space and time: a possible parent is listed in the few cells its reach
-touches, and an event looks into one cell for every magnitude from its own
-upwards. Matches are reduced to the best parent before they are shuffled, and
-adaptive execution splits cells that hold very many events.
+sphere in three dimensions, so poles and the antimeridian need no care. Every
+two whole magnitudes share a grid, with cells twice as wide as their largest
+reach: a possible parent is listed in each cell its reach touches, mostly one to
+three, and an event looks into one cell for every grid from its own upwards.
+Smaller cells would compare fewer events, but list every one many times over.
+Matches are reduced to the best parent before they are shuffled, and adaptive
+execution splits cells that hold very many events.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ EARTH_RADIUS_KM = 6371.0
 SECONDS_A_DAY = 86400.0
 # No two timestamps are further apart than this.
 LONGEST_DAYS = 3_700_000.0
-# Grids exist for these magnitudes; smaller and larger events use the nearest.
+# Grids exist from and to these magnitudes, one for every so many whole ones;
+# smaller and larger events use the nearest.
 LEVELS = (0, 12)
+LEVEL_STEP = 2
 
 EVENT = ["earthquake_id", "time", "lon", "lat", "magnitude"]
 
@@ -48,11 +51,15 @@ def _chord(km: Column) -> Column:
 
 
 def _cell_side(level: Column) -> Column:
-    return _chord(reach_km(level + 1)) * 2
+    return _chord(reach_km(level + LEVEL_STEP)) * 4
 
 
 def _cell_seconds(level: Column) -> Column:
-    return reach_days(level + 1) * SECONDS_A_DAY
+    return reach_days(level + LEVEL_STEP) * SECONDS_A_DAY
+
+
+def _seconds(time: str) -> Column:
+    return F.unix_micros(time) / 1e6
 
 
 def _located(events: DataFrame) -> DataFrame:
@@ -63,8 +70,8 @@ def _located(events: DataFrame) -> DataFrame:
         (F.cos(lat) * F.cos(lon)).alias("x"),
         (F.cos(lat) * F.sin(lon)).alias("y"),
         F.sin(lat).alias("z"),
-        (F.unix_micros("time") / 1e6).alias("t"),
-        F.greatest(F.lit(low), F.least(F.lit(high), F.floor("magnitude"))).cast("int").alias("level"),
+        _seconds("time").alias("t"),
+        F.greatest(F.lit(low), F.least(F.lit(high), F.floor(F.col("magnitude") / LEVEL_STEP) * LEVEL_STEP)).cast("int").alias("level"),
     )
 
 
@@ -82,18 +89,20 @@ def _parents(located: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"a_{c}") for c in "xyzt"],
         "level",
         _chord(reach_km(F.col("magnitude"))).alias("a_reach"),
-        (F.col("t") + reach_days(F.col("magnitude")) * SECONDS_A_DAY).alias("a_end"),
+        (reach_days(F.col("magnitude")) * SECONDS_A_DAY).alias("a_seconds"),
     )
-    # A little wider than the reach, so that rounding loses no cell.
-    wide = F.col("a_reach") * 1.000001 + 1e-9
     for axis in "xyz":
         at = F.col(f"a_{axis}")
+        # Places within reach lie on the sphere too, so they differ little along
+        # an axis that points to them. Slightly wider, so that rounding loses no cell.
+        along = F.sqrt(F.greatest(F.lit(0.0), 1 - at * at)) + F.col("a_reach") / 2
+        wide = F.col("a_reach") * along * 1.000001 + 1e-9
         rows = rows.withColumn(f"c{axis}", _touched(at - wide, at + wide, _cell_side(level)))
-    return rows.withColumn("ct", _touched(F.col("a_t"), F.col("a_end"), _cell_seconds(level)))
+    return rows.withColumn("ct", _touched(F.col("a_t"), F.col("a_t") + F.col("a_seconds"), _cell_seconds(level)))
 
 
 def _children(located: DataFrame, levels: list[int]) -> DataFrame:
-    """Every event once for each magnitude that a parent of it can have."""
+    """Every event once for each grid that a parent of it can be in."""
     present = F.array(*[F.lit(n) for n in levels])
     rows = located.withColumn("level", F.explode(F.filter(present, lambda n: n >= F.col("level"))))
     side = _cell_side(F.col("level"))
@@ -123,7 +132,7 @@ def aftershock_parents(facts: DataFrame) -> DataFrame:
         within = (
             (F.col("a_magnitude") > F.col("magnitude"))
             & (F.col("time") > F.col("a_time"))
-            & (F.col("t") <= F.col("a_end"))
+            & (_seconds("time") <= _seconds("a_time") + F.col("a_seconds"))
             & (apart <= F.pow("a_reach", F.lit(2)))
             & (F.col("a_id") != F.col("earthquake_id"))
         )

@@ -152,10 +152,12 @@ def aftershock_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def seismic_hazard_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often main shocks are to be expected around every whole degree, in a
     table of its own. Aftershocks do not count, as they would make one sequence
-    look like a lasting danger."""
+    look like a lasting danger. An aftershock is smaller than the event it follows,
+    so events too small for the map cannot make a larger one an aftershock."""
     configure(spark)
     history = tables.history(spark, data_dir)
-    main = aftershocks.aftershock_parents(history).where("not is_aftershock")
+    strong = history.where(F.col("magnitude") >= hazard.LEAST_MAIN_SHOCK)
+    main = aftershocks.aftershock_parents(strong).where("not is_aftershock")
     found = hazard.hazard_map(main, hazard.days_covered(history))
     return _stored(found, join_path(new_run_dir(spark, "seismic_hazard_map"), "hazard_map"))
 

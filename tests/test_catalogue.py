@@ -6,13 +6,14 @@ import datetime as dt
 import io
 import json
 import os
+import random
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from seisflow import schemas
-from seisflow.operators.aftershocks import aftershock_parents
+from seisflow.operators.aftershocks import _located, _parents, aftershock_parents
 from seisflow.operators.catalogue import current_catalogue
 from seisflow.operators.geocode import build_index
 from seisflow.operators.summaries import daily_summary
@@ -63,6 +64,16 @@ def test_aftershocks_across_the_antimeridian_and_near_a_pole(spark):
     assert aftershock_parents(facts_df(spark, [])).count() == 0
 
 
+def test_possible_parents_are_listed_in_few_cells(spark):
+    rng = random.Random(6)
+    rows = [
+        (f"e{k}", ts(2024, 1, 1) + dt.timedelta(days=rng.uniform(0, 300)), rng.uniform(-180, 180), rng.uniform(-80, 80), 2 + rng.expovariate(2.3))
+        for k in range(500)
+    ]
+    events = spark.createDataFrame(rows, "earthquake_id string, time timestamp, lon double, lat double, magnitude double")
+    assert 500 <= _parents(_located(events)).count() < 4 * 500
+
+
 def test_current_catalogue(spark):
     configure(spark)
     t = millis(ts(2024, 1, 1, 5))
