@@ -21,6 +21,28 @@ from seisflow.operators.sphere import chord, great_circle_km, unit_point
 
 SECONDS_APART = 16
 KM_APART = 100.0
+#: How far a match can be, in microseconds and along each axis of the unit sphere.
+REACH = {"t": SECONDS_APART * 1_000_000, **dict.fromkeys("xyz", chord(KM_APART) * 1.000001)}
+#: Width of a cell. Cells of two reaches would list every report 16 times.
+CELL_REACHES = 10
+
+
+def _placed(reports: DataFrame) -> DataFrame:
+    """``earthquake_id``, time ``t`` and place ``x, y, z`` of the reports that have both."""
+    lon, lat = F.col("position.lon"), F.col("position.lat")
+    return reports.where(~F.isnan(lon) & ~F.isnan(lat) & F.col("time").isNotNull()).select(
+        "earthquake_id", F.unix_micros("time").alias("t"), *(c.alias(n) for n, c in unit_point(lon, lat).items())
+    )
+
+
+def _in_reach(placed: DataFrame) -> DataFrame:
+    """Every report in each cell that its reach touches, mostly one to three."""
+    for name, far in REACH.items():
+        at, side = F.col(name), CELL_REACHES * far
+        placed = placed.withColumn(
+            f"cell_{name}", F.explode(F.sequence(F.floor((at - far) / side), F.floor((at + far) / side)))
+        )
+    return placed
 
 
 def matching_reports(reports: DataFrame) -> DataFrame:
@@ -29,31 +51,22 @@ def matching_reports(reports: DataFrame) -> DataFrame:
 
     An equi-join on cells of space and time: a report looks for others in the
     few cells that its reach touches, and lies in one cell itself."""
-    lon, lat = F.col("position.lon"), F.col("position.lat")
-    placed = reports.where(~F.isnan(lon) & ~F.isnan(lat) & F.col("time").isNotNull()).select(
-        "earthquake_id",
-        F.substring("earthquake_id", 1, 2).alias("network"),
-        F.unix_micros("time").alias("t"),
-        *(c.alias(n) for n, c in unit_point(lon, lat).items()),
+    placed = _placed(reports)
+    cells = [f"cell_{n}" for n in REACH]
+    other = placed.select(
+        *(F.floor(F.col(n) / (CELL_REACHES * far)).alias(f"cell_{n}") for n, far in REACH.items()),
+        *(F.col(c).alias(f"other_{c}") for c in placed.columns),
     )
-    reach = {"t": SECONDS_APART * 1_000_000, **dict.fromkeys("xyz", chord(KM_APART) * 1.000001)}
-    cells = [f"cell_{n}" for n in reach]
-    inside, around = placed, placed
-    for name, far in reach.items():
-        at, side = F.col(name), 2 * far
-        inside = inside.withColumn(f"cell_{name}", F.floor(at / side))
-        around = around.withColumn(
-            f"cell_{name}", F.explode(F.sequence(F.floor((at - far) / side), F.floor((at + far) / side)))
-        )
-    other = inside.select(*cells, *(F.col(c).alias(f"other_{c}") for c in placed.columns))
     straight = F.sqrt(sum(F.pow(F.col(c) - F.col(f"other_{c}"), 2) for c in "xyz"))
     apart = F.abs(F.col("t") - F.col("other_t"))
     return (
-        around.join(other, cells)
+        _in_reach(placed)
+        .join(other, cells)
+        .where(apart <= REACH["t"])
         .where(F.col("earthquake_id") < F.col("other_earthquake_id"))
-        .where(F.col("network") != F.col("other_network"))
+        .where(F.substring("earthquake_id", 1, 2) != F.substring("other_earthquake_id", 1, 2))
         .withColumns({"apart": apart, "km": great_circle_km(straight)})
-        .where((F.col("apart") <= reach["t"]) & (F.col("km") <= KM_APART))
+        .where(F.col("km") <= KM_APART)
         .select(
             F.col("earthquake_id").alias("a"),
             F.col("other_earthquake_id").alias("b"),

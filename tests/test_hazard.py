@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from seisflow.operators.hazard import country_seismicity, hazard_map
-from seisflow.operators.network_reports import merged_catalogue
+from seisflow.operators.network_reports import _in_reach, _placed, merged_catalogue
 from seisflow.plans.catalogue import _stored
 from seisflow.session import new_run_dir
 from tests.helpers import fact, facts_df, ts
@@ -96,3 +96,12 @@ def test_network_reports_unite_as_one_by_one(spark):
     for r in found:
         assert r.reports == len(r.report_ids)
         assert r.earthquake_id == min(r.report_ids, key=lambda i: (-significance[i], i))
+
+
+def test_network_reports_are_listed_in_few_cells(spark):
+    rng = random.Random(4)
+    rows = [
+        fact(f"aa{k}", ts(2024, 1, 1) + dt.timedelta(seconds=rng.uniform(0, 1e6)), 4.0, lon=rng.uniform(-180, 180), lat=rng.uniform(-80, 80))
+        for k in range(500)
+    ]
+    assert 500 <= _in_reach(_placed(facts_df(spark, rows))).count() < 3 * 500
