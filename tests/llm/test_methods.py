@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from seisflow.llm import near_dedup
 from seisflow.llm.line_dedup import patience_matches, repeated_lines
 from seisflow.llm.near_dedup import aligned, order_sketches, shingles, short_sketches
 from seisflow.llm.packing import Piece, WindowPacker, closest_fill
@@ -179,3 +180,15 @@ def test_class_probabilities_add_up_to_one():
     found = model.probabilities(shared)
     assert abs(sum(found.values()) - 1) < 1e-12
     assert found["rare"] / shared["rare"] == found["unseen"] / shared["unseen"] == model.backoff
+
+
+def test_groups_with_the_same_leaders_give_each_pair_once(spark):
+    # 30 texts that share all 28 sketches; the first three are linked already.
+    waiting = spark.range(28).withColumnRenamed("id", "sketch").crossJoin(
+        spark.range(30).selectExpr("id as first_id", "30L as n", "if(id < 3, 0L, id) as component")
+    )
+    links = spark.createDataFrame([(0, 1), (0, 2)], "a long, b long")
+    found = [(r.a, r.b) for r in near_dedup._further_pairs(waiting, links, 4).collect()]
+    assert len(found) == len(set(found)) and all(a < b and b > 2 for a, b in found)
+    assert {b for a, b in found if a == 0} == set(range(3, 30))
+    assert len({x for pair in found for x in pair if sum(x in p for p in found) >= 27}) <= 4
